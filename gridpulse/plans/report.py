@@ -22,6 +22,97 @@ from gridpulse.sources.sinks import read_csv_plain, write_csv_plain, write_overw
 from gridpulse.sources.stages import is_complete, path_exists
 
 
+from gridpulse.plans.grid import GRID_CELLS_SQL
+
+# Zoned cells with vertices, centre and scale (corrected rules), DuckDB SQL.
+ZONES_WITH_GEOMETRY_SQL = f"""
+WITH z AS ({ZP.ACTIVITY_ZONES_SQL}), c AS ({GRID_CELLS_SQL})
+SELECT z.*, c.cell_id, x1, y1, x2, y2, x3, y3, x4, y4, x5, y5,
+       (x1 + x3) / 2 AS x_center, (y1 + y3) / 2 AS y_center,
+       CASE WHEN x1 = x3 THEN NULL ELSE 235.0::DOUBLE / abs(x1 - x3) END AS coeff_x,
+       CASE WHEN y1 = y3 THEN NULL ELSE 235.0::DOUBLE / abs(y1 - y3) END AS coeff_y
+FROM z LEFT JOIN c ON z.square_id = c.cell_id
+"""
+
+# Readings paired with usable registry lines, converted, with reach radius.
+NORMALISED_READINGS_SQL = """
+SELECT r.sensor_id, r.time_instant,
+       CASE l.uom WHEN 'mg/m3' THEN r.measurement * 1.0::DOUBLE / 1000.0::DOUBLE
+                  WHEN 'g/m' THEN r.measurement * 100.0::DOUBLE / 1.0::DOUBLE
+                  WHEN 'ppb' THEN r.measurement * 0.12::DOUBLE / 1e9::DOUBLE END AS measurement,
+       l.sensor_street_name, l.sensor_lat, l.sensor_long, l.sensor_type, l.uom, l.time_instant_format,
+       CASE WHEN r.sensor_id > 0 THEN 500 END::INTEGER AS sensor_radius
+FROM readings r JOIN legend l ON r.sensor_id = l.sensor_id
+WHERE l.sensor_type IS NOT NULL AND l.sensor_type NOT IN ('Ozono', 'Ozone')
+"""
+
+# Every reading row that reaches a cell, by brute force over all pairs.
+REACH_SQL = f"""
+SELECT z.square_id, n.sensor_id, n.measurement, n.sensor_type, n.time_instant, n.time_instant_format,
+       ((z.x_center - n.sensor_lat) * z.coeff_x) * ((z.x_center - n.sensor_lat) * z.coeff_x)
+     + ((z.y_center - n.sensor_long) * z.coeff_y) * ((z.y_center - n.sensor_long) * z.coeff_y) AS d2
+FROM ({ZONES_WITH_GEOMETRY_SQL}) z JOIN ({NORMALISED_READINGS_SQL}) n
+  ON ((z.x_center - n.sensor_lat) * z.coeff_x) * ((z.x_center - n.sensor_lat) * z.coeff_x)
+   + ((z.y_center - n.sensor_long) * z.coeff_y) * ((z.y_center - n.sensor_long) * z.coeff_y)
+   < n.sensor_radius::DOUBLE * n.sensor_radius::DOUBLE
+"""
+
+CELL_REPORT_SQL = f"""
+WITH z AS ({ZONES_WITH_GEOMETRY_SQL}), m AS ({REACH_SQL}),
+a AS (SELECT square_id, count(DISTINCT sensor_id) AS sc, sum(measurement) AS sp, min(measurement) AS mn,
+             max(measurement) AS mx, avg(measurement) AS av FROM m GROUP BY square_id)
+SELECT z.square_id, coalesce(a.sc, 0) AS sensor_count, a.sp AS square_pollution,
+       a.mn AS min_square_pollution, a.mx AS max_square_pollution, a.av AS avg_square_pollution,
+       z.general_square_activity AS square_activity, z.min_square_activity, z.max_square_activity,
+       z.avg_square_activity, z.square_zone_type
+FROM z LEFT JOIN a ON z.square_id = a.square_id
+"""
+
+TOP_POLLUTED_SQL = f"""
+SELECT (row_number() OVER (ORDER BY square_pollution DESC NULLS LAST, square_id))::INTEGER AS rank, *
+FROM ({CELL_REPORT_SQL}) WHERE square_zone_type IN ('living', 'working') QUALIFY rank <= 5
+"""
+
+TOP_CLEAN_SQL = f"""
+SELECT (row_number() OVER (ORDER BY square_pollution, square_id))::INTEGER AS rank, *
+FROM ({CELL_REPORT_SQL})
+WHERE square_zone_type IN ('living', 'working') AND square_pollution > 0 QUALIFY rank <= 5
+"""
+
+UNKNOWN_CELLS_SQL = f"""
+SELECT * FROM ({CELL_REPORT_SQL}) WHERE sensor_count = 0 OR square_zone_type = 'none'
+"""
+
+# The whole report under the original rules: literal zones, centre from
+# vertices 1 and 2 (latitude) and 1 and 3 (longitude), the original reach test.
+CELL_REPORT_LITERAL_SQL = f"""
+WITH zl AS ({ZP.ACTIVITY_ZONES_LITERAL_SQL}), c AS ({GRID_CELLS_SQL}),
+z AS (SELECT zl.*, (x1 + x2) / 2 AS xc, (y1 + y3) / 2 AS yc,
+             CASE WHEN x1 = x2 THEN 0.0 ELSE 235.0::DOUBLE / abs(x1 - x2) END AS cx,
+             CASE WHEN y1 = y3 THEN 0.0 ELSE 235.0::DOUBLE / abs(y1 - y3) END AS cy
+      FROM zl LEFT JOIN c ON zl.square_id = c.cell_id),
+n AS ({NORMALISED_READINGS_SQL}),
+m AS (SELECT z.square_id, n.sensor_id, n.measurement FROM z JOIN n
+      ON (z.xc - n.sensor_lat) * (z.xc - n.sensor_lat) * (z.cx * z.cx)
+         + (z.yc - n.sensor_long) * (z.xc - n.sensor_long) * (z.cy * z.cy)
+         < n.sensor_radius::DOUBLE * n.sensor_radius::DOUBLE),
+a AS (SELECT square_id, count(DISTINCT sensor_id) AS sc, sum(measurement) AS sp, min(measurement) AS mn,
+             max(measurement) AS mx, avg(measurement) AS av FROM m GROUP BY square_id)
+SELECT z.square_id, coalesce(a.sc, 0) AS sensor_count, a.sp AS square_pollution,
+       a.mn AS min_square_pollution, a.mx AS max_square_pollution, a.av AS avg_square_pollution,
+       z.general_square_activity AS square_activity, z.min_square_activity, z.max_square_activity,
+       z.avg_square_activity, z.square_zone_type
+FROM z LEFT JOIN a ON z.square_id = a.square_id
+"""
+
+RELOAD_REPORT_SQL = f"""
+SELECT square_id, sensor_count, square_zone_type, square_pollution, min_square_pollution,
+       max_square_pollution, avg_square_pollution, square_activity, min_square_activity,
+       max_square_activity, avg_square_activity
+FROM ({CELL_REPORT_SQL})
+"""
+
+
 def _zones(spark: SparkSession, data_dir: str, cfg: JobConfig) -> DataFrame:
     return Z.activity_zones(read_table(spark, data_dir, "activity"), cfg)
 
