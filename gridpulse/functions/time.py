@@ -80,3 +80,13 @@ def literal_bands(ms: Column, start_s: int, end_s: int) -> Column:
         ),
         lambda b: b.isNotNull(),
     )
+
+
+def utc_date_of(ts: Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session zone."""
+    return utc_date(F.unix_millis(ts))
+
+
+def utc_hour_start_of(ts: Column) -> Column:
+    """A timestamp truncated to the UTC hour, whatever the session zone."""
+    return hour_start(F.unix_millis(ts))

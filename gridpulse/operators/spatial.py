@@ -46,11 +46,13 @@ def reach_pairs(
     lat: str = "sensor_lat",
     lon: str = "sensor_long",
     radius: str = "sensor_radius",
+    keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """Inner pairs of cells and points with ``d2 < radius^2``, plus ``d2``.
 
     ``cells`` must carry x_center, y_center, coeff_x, coeff_y; the two inputs
-    must have no other column names in common. Null operands never match.
+    must have no other column names in common except ``keys``, which are
+    equi-joined as well (e.g. a month). Null operands never match.
     """
     pts = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull() & F.col(radius).isNotNull())
     cl = cells.where(
@@ -65,10 +67,14 @@ def reach_pairs(
         # The original test has unbounded reach, so it cannot be bucketed: Spark
         # runs a broadcast nested loop when the points are small, else a
         # partitioned cartesian product.
-        return cl.join(pts, reach, "inner").withColumn("d2", d2)
+        p = pts.withColumnsRenamed({k: f"_p_{k}" for k in keys})
+        cond = reach
+        for k in keys:
+            cond = cond & (F.col(k) == F.col(f"_p_{k}"))
+        return cl.join(p, cond, "inner").drop(*[f"_p_{k}" for k in keys]).withColumn("d2", d2)
     wx, wy = widths
     if wx is None or wy is None:
-        return cl.join(pts, F.lit(False), "inner").withColumn("d2", d2)
+        return cl.join(pts.drop(*keys), F.lit(False), "inner").withColumn("d2", d2)
     offsets = F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
     pts_b = pts.select(
         "*",
@@ -78,7 +84,7 @@ def reach_pairs(
         "_by", _bucket(F.col(lon), wy) + F.col("dy")
     ).drop("dx", "dy")
     cl_b = cl.withColumn("_bx", _bucket(F.col("x_center"), wx)).withColumn("_by", _bucket(F.col("y_center"), wy))
-    return cl_b.join(pts_b, ["_bx", "_by"], "inner").where(reach).withColumn("d2", d2).drop("_bx", "_by")
+    return cl_b.join(pts_b, ["_bx", "_by", *keys], "inner").where(reach).withColumn("d2", d2).drop("_bx", "_by")
 
 
 def point_in_cell(points: DataFrame, boxes: DataFrame, lat: str = "sensor_lat", lon: str = "sensor_long", width: float = 1 / 64) -> DataFrame:
