@@ -26,6 +26,19 @@ POLLUTION_COLUMNS = REPORT_COLUMNS[1:6]
 CLASSIFIED = ("living", "working")
 
 
+def stable_sum(col: str) -> F.Column:
+    """Sum of a column's non-null values, independent of arrival order.
+
+    Used over the few registry lines that reach one cell: the values are
+    sorted before adding, so cells reached by the same lines get bit-equal
+    totals and rank ties are broken by cell id, not by float rounding.
+    Null when there is no non-null value.
+    """
+    values = F.array_sort(F.collect_list(F.col(col)))
+    total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
+    return F.when(F.count(F.col(col)) > 0, total)
+
+
 def cell_pollution(cells: DataFrame, line_stats: DataFrame, widths, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Per reached cell: distinct sensors and pollution sum/min/max/mean.
 
@@ -37,7 +50,7 @@ def cell_pollution(cells: DataFrame, line_stats: DataFrame, widths, cfg: JobConf
     pairs = reach_pairs(c, line_stats, widths, cfg.literal)
     agg = pairs.groupBy("square_id").agg(
         F.count_distinct("sensor_id").alias("sensor_count"),
-        F.sum("sum_value").alias("square_pollution"),
+        stable_sum("sum_value").alias("square_pollution"),
         F.min("min_value").alias("min_square_pollution"),
         F.max("max_value").alias("max_square_pollution"),
         F.sum("value_rows").alias("_n"),

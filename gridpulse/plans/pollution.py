@@ -74,7 +74,7 @@ def cell_pollutant_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = pairs.groupBy("square_id", "sensor_type").agg(
         F.count_distinct("sensor_id").alias("sensor_count"),
         F.sum("value_rows").cast("long").alias("value_rows"),
-        F.sum("sum_value").alias("pollution"),
+        R.stable_sum("sum_value").alias("pollution"),
     )
     return agg.withColumn(
         "avg_pollution", F.when(F.col("value_rows") > 0, F.col("pollution") / F.col("value_rows"))
@@ -119,7 +119,7 @@ def cell_daily_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = pairs.groupBy("square_id", "day").agg(
         F.count_distinct("sensor_id").alias("sensor_count"),
         F.sum("rows").cast("long").alias("reading_rows"),
-        F.sum("sum_value").alias("pollution"),
+        R.stable_sum("sum_value").alias("pollution"),
         F.sum("value_rows").alias("_n"),
     )
     return agg.select(
@@ -139,7 +139,7 @@ def cell_report_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     c = cells.select("month", "square_id", "x_center", "y_center", "coeff_x", "coeff_y")
     pairs = SP.reach_pairs(c, pts, widths_for(t["grid"], DEFAULT), keys=("month",))
     agg = pairs.groupBy("month", "square_id").agg(
-        F.count_distinct("sensor_id").alias("sensor_count"), F.sum("sum_value").alias("square_pollution")
+        F.count_distinct("sensor_id").alias("sensor_count"), R.stable_sum("sum_value").alias("square_pollution")
     )
     j = zm.join(agg, ["month", "square_id"], "left")
     return j.select(

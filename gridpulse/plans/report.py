@@ -59,7 +59,7 @@ FROM ({ZONES_WITH_GEOMETRY_SQL}) z JOIN ({NORMALISED_READINGS_SQL}) n
 
 CELL_REPORT_SQL = f"""
 WITH z AS ({ZONES_WITH_GEOMETRY_SQL}), m AS ({REACH_SQL}),
-a AS (SELECT square_id, count(DISTINCT sensor_id) AS sc, sum(measurement) AS sp, min(measurement) AS mn,
+a AS (SELECT square_id, count(DISTINCT sensor_id) AS sc, fsum(measurement) AS sp, min(measurement) AS mn,
              max(measurement) AS mx, avg(measurement) AS av FROM m GROUP BY square_id)
 SELECT z.square_id, coalesce(a.sc, 0) AS sensor_count, a.sp AS square_pollution,
        a.mn AS min_square_pollution, a.mx AS max_square_pollution, a.av AS avg_square_pollution,
@@ -96,7 +96,7 @@ m AS (SELECT z.square_id, n.sensor_id, n.measurement FROM z JOIN n
       ON (z.xc - n.sensor_lat) * (z.xc - n.sensor_lat) * (z.cx * z.cx)
          + (z.yc - n.sensor_long) * (z.xc - n.sensor_long) * (z.cy * z.cy)
          < n.sensor_radius::DOUBLE * n.sensor_radius::DOUBLE),
-a AS (SELECT square_id, count(DISTINCT sensor_id) AS sc, sum(measurement) AS sp, min(measurement) AS mn,
+a AS (SELECT square_id, count(DISTINCT sensor_id) AS sc, fsum(measurement) AS sp, min(measurement) AS mn,
              max(measurement) AS mx, avg(measurement) AS av FROM m GROUP BY square_id)
 SELECT z.square_id, coalesce(a.sc, 0) AS sensor_count, a.sp AS square_pollution,
        a.mn AS min_square_pollution, a.mx AS max_square_pollution, a.av AS avg_square_pollution,
