@@ -18,6 +18,7 @@ from gridpulse.operators import spatial as SP
 from gridpulse.operators import zoning as Z
 from gridpulse.operators.components import connected_components
 from gridpulse.plans.report import REACH_SQL, ZONES_WITH_GEOMETRY_SQL, CELL_REPORT_SQL, report_frame, widths_for
+from gridpulse.plans import common
 from gridpulse.plans.zoning import zones_by_month_frame
 from gridpulse.session import fits_broadcast
 from gridpulse.sources import read_table
@@ -43,11 +44,12 @@ FROM ({CELL_REPORT_SQL}) GROUP BY square_zone_type
 
 
 def _inputs(spark, data_dir):
-    return {n: read_table(spark, data_dir, n) for n in ("activity", "readings", "legend", "grid")}
+    return common.inputs(spark, data_dir)
 
 
-def _zwg(t, cfg=DEFAULT):
-    return GR.zones_with_geometry(Z.activity_zones(t["activity"], cfg), GR.grid_cells(t["grid"]), cfg)
+def _zwg(t, job, cfg=DEFAULT):
+    spark = t["activity"].sparkSession
+    return common.zones_with_geometry(spark, t, job, cfg)
 
 
 def _cells(zwg):
@@ -58,7 +60,7 @@ def cell_sensor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell and sensor pairs within reach: distance and reaching reading rows."""
     t = _inputs(spark, data_dir)
     lines = S.sensor_line_stats(t["readings"], t["legend"])
-    pairs = SP.reach_pairs(_cells(_zwg(t)).drop("square_zone_type"), lines, widths_for(t["grid"], DEFAULT))
+    pairs = SP.reach_pairs(_cells(_zwg(t, "cell_sensor_pairs")).drop("square_zone_type"), lines, widths_for(t["grid"], DEFAULT))
     return pairs.groupBy("square_id", "sensor_id").agg(
         F.sqrt(F.min("d2")).alias("distance_m"),
         F.sum("rows").cast("long").alias("reading_rows"),
@@ -70,7 +72,7 @@ def cell_pollutant_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell and pollutant type: sensors in reach and their converted readings."""
     t = _inputs(spark, data_dir)
     lines = S.sensor_line_stats(t["readings"], t["legend"])
-    pairs = SP.reach_pairs(_cells(_zwg(t)).drop("square_zone_type"), lines, widths_for(t["grid"], DEFAULT))
+    pairs = SP.reach_pairs(_cells(_zwg(t, "cell_pollutant_breakdown")).drop("square_zone_type"), lines, widths_for(t["grid"], DEFAULT))
     agg = pairs.groupBy("square_id", "sensor_type").agg(
         F.count_distinct("sensor_id").alias("sensor_count"),
         F.sum("value_rows").cast("long").alias("value_rows"),
@@ -87,7 +89,7 @@ def sensor_coverage(spark: SparkSession, data_dir: str, cfg=DEFAULT) -> DataFram
     lines = S.usable_lines(t["legend"], cfg).select(
         "sensor_id", "sensor_lat", "sensor_long", U.sensor_radius(F.col("sensor_id"), cfg).alias("sensor_radius")
     )
-    pairs = SP.reach_pairs(_cells(_zwg(t)), lines, widths_for(t["grid"], cfg))
+    pairs = SP.reach_pairs(_cells(_zwg(t, "sensor_coverage")), lines, widths_for(t["grid"], cfg))
     reached = pairs.select("sensor_id", "square_id", "square_zone_type").distinct()
     per = reached.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("cells"),
@@ -115,7 +117,7 @@ def cell_daily_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zoned cell and UTC day: sensors in reach, rows and pollution."""
     t = _inputs(spark, data_dir)
     pts = _timed_line_stats(t, ["day"])
-    pairs = SP.reach_pairs(_cells(_zwg(t)).drop("square_zone_type"), pts, widths_for(t["grid"], DEFAULT))
+    pairs = SP.reach_pairs(_cells(_zwg(t, "cell_daily_pollution")).drop("square_zone_type"), pts, widths_for(t["grid"], DEFAULT))
     agg = pairs.groupBy("square_id", "day").agg(
         F.count_distinct("sensor_id").alias("sensor_count"),
         F.sum("rows").cast("long").alias("reading_rows"),
@@ -154,7 +156,7 @@ def cell_report_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pollution_by_zone_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone type: cells, covered cells, polluted cells, mean pollution, activity."""
-    rep = report_frame(spark, data_dir)
+    rep = report_frame(spark, data_dir, job="pollution_by_zone_type")
     return rep.groupBy("square_zone_type").agg(
         F.count(F.lit(1)).alias("cells"),
         F.count_if(F.col("sensor_count") > 0).alias("covered_cells"),
@@ -166,7 +168,7 @@ def pollution_by_zone_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_pollution_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of cell activity and pollution, per zone type and overall."""
-    rep = report_frame(spark, data_dir).where(F.col("square_pollution").isNotNull())
+    rep = report_frame(spark, data_dir, job="activity_pollution_correlation").where(F.col("square_pollution").isNotNull())
     zones = F.array(F.col("square_zone_type"), F.lit("all"))
     rows = rep.select(F.explode(zones).alias("zone"), "square_activity", "square_pollution")
     agg = rows.groupBy("zone").agg(
@@ -258,7 +260,7 @@ def _boxes_of(cells: DataFrame) -> DataFrame:
 def zone_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected districts of edge-adjacent cells with the same zone type."""
     t = _inputs(spark, data_dir)
-    zwg = _zwg(t).where(F.col("square_zone_type").isin("living", "working"))
+    zwg = _zwg(t, "zone_districts").where(F.col("square_zone_type").isin("living", "working"))
     boxes = _boxes_of(zwg)
     zone = zwg.select(F.col("square_id").alias("cell_id"), "square_zone_type", "general_square_activity")
     edges = SP.box_edges(boxes)
@@ -283,7 +285,7 @@ def zone_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 def uncovered_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected regions of zoned cells that no sensor reaches."""
     t = _inputs(spark, data_dir)
-    zwg = _zwg(t)
+    zwg = _zwg(t, "uncovered_regions")
     lines = S.sensor_line_stats(t["readings"], t["legend"])
     rep = R.cell_report(zwg, lines, widths_for(t["grid"], DEFAULT))
     uncovered = rep.where(F.col("sensor_count") == 0).select("square_id", "square_activity")

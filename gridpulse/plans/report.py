@@ -14,6 +14,7 @@ from gridpulse.operators import reports as R
 from gridpulse.operators import sensors as S
 from gridpulse.operators import spatial as SP
 from gridpulse.operators import zoning as Z
+from gridpulse.plans import common
 from gridpulse.plans import zoning as ZP
 from gridpulse.session import output_dir, work_dir
 from gridpulse.sources import read_table
@@ -113,8 +114,8 @@ FROM ({CELL_REPORT_SQL})
 """
 
 
-def _zones(spark: SparkSession, data_dir: str, cfg: JobConfig) -> DataFrame:
-    return Z.activity_zones(read_table(spark, data_dir, "activity"), cfg)
+def _zones(spark: SparkSession, data_dir: str, cfg: JobConfig, job: str) -> DataFrame:
+    return common.zones(spark, read_table(spark, data_dir, "activity"), job, cfg)
 
 
 def widths_for(grid: DataFrame, cfg: JobConfig):
@@ -128,7 +129,7 @@ def widths_for(grid: DataFrame, cfg: JobConfig):
 def zones_with_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zoned cells with ring vertices, centre and metres per degree."""
     grid = read_table(spark, data_dir, "grid")
-    return GR.zones_with_geometry(_zones(spark, data_dir, DEFAULT), GR.grid_cells(grid), DEFAULT)
+    return GR.zones_with_geometry(_zones(spark, data_dir, DEFAULT, "zones_with_geometry"), GR.grid_cells(grid), DEFAULT)
 
 
 def normalised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,10 +137,10 @@ def normalised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.normalised_readings(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "legend"))
 
 
-def report_frame(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """The cell report as one lazy plan (no side outputs)."""
+def report_frame(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT, job: str = "cell_report") -> DataFrame:
+    """The cell report, zoning from a saved per-cell table (no side outputs)."""
     grid = read_table(spark, data_dir, "grid")
-    zwg = GR.zones_with_geometry(_zones(spark, data_dir, cfg), GR.grid_cells(grid), cfg)
+    zwg = GR.zones_with_geometry(_zones(spark, data_dir, cfg, job), GR.grid_cells(grid), cfg)
     lines = S.sensor_line_stats(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "legend"), cfg)
     return R.cell_report(zwg, lines, widths_for(grid, cfg), cfg)
 
@@ -151,17 +152,17 @@ def cell_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_polluted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five classified cells with the largest total pollution."""
-    return R.top_polluted(report_frame(spark, data_dir), DEFAULT.top_k)
+    return R.top_polluted(report_frame(spark, data_dir, job="top_polluted"), DEFAULT.top_k)
 
 
 def top_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five classified cells with the smallest positive pollution."""
-    return R.top_clean(report_frame(spark, data_dir), DEFAULT.top_k)
+    return R.top_clean(report_frame(spark, data_dir, job="top_clean"), DEFAULT.top_k)
 
 
 def unknown_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells without a sensor in reach or without a zone label."""
-    return R.unknown_cells(report_frame(spark, data_dir))
+    return R.unknown_cells(report_frame(spark, data_dir, job="unknown_cells"))
 
 
 # --------------------------------------------------------------------------
@@ -301,7 +302,7 @@ def resume_zone_pollution_report(spark: SparkSession, data_dir: str) -> DataFram
 def reload_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the report as headerless comma text and read it back by position."""
     path = f"{output_dir(spark, 'reload_report')}/report_csv"
-    write_csv_plain(report_frame(spark, data_dir).select(*R.REPORT_COLUMNS), path)
+    write_csv_plain(report_frame(spark, data_dir, job="reload_report").select(*R.REPORT_COLUMNS), path)
     return read_report_text(spark, path)
 
 
