@@ -83,6 +83,13 @@ FROM c
 """
 
 
+HEAVY_CELLS_SQL = """
+WITH c AS (SELECT square_id, count(*) AS n FROM activity WHERE square_id IS NOT NULL GROUP BY square_id),
+t AS (SELECT sum(n) AS total FROM c)
+SELECT square_id, n / total AS row_share FROM c, t WHERE n >= 0.01 * total
+"""
+
+
 def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
     act = read_table(spark, data_dir, "activity")
     return act.where(F.col("square_id").isNotNull() & F.col("time_interval").isNotNull())

@@ -74,6 +74,46 @@ FROM grid g LEFT JOIN q ON g.file_name = q.file_name
 """
 
 
+CELLS_WITHOUT_GEOMETRY_SQL = f"""
+WITH c AS ({GRID_CELLS_SQL}),
+a AS (SELECT square_id, count(*) AS rows,
+             sum(coalesce(sms_in_activity, 0) + coalesce(sms_out_activity, 0) + coalesce(call_in_activity, 0)
+                 + coalesce(call_out_activity, 0) + coalesce(internet_traffic_activity, 0)) AS total_activity
+      FROM activity WHERE square_id IS NOT NULL GROUP BY square_id)
+SELECT a.square_id,
+       CASE WHEN c.cell_id IS NULL THEN 'missing' ELSE 'null geometry' END AS reason, rows, total_activity
+FROM a LEFT JOIN c ON a.square_id = c.cell_id
+WHERE c.cell_id IS NULL OR (x1 IS NULL AND y1 IS NULL AND x2 IS NULL AND y2 IS NULL AND x3 IS NULL AND y3 IS NULL
+                            AND x4 IS NULL AND y4 IS NULL AND x5 IS NULL AND y5 IS NULL)
+"""
+
+# Bounding boxes of cells with at least one vertex.
+BOXES_SQL = f"""
+SELECT cell_id, least(x1, x2, x3, x4, x5) AS lat_min, greatest(x1, x2, x3, x4, x5) AS lat_max,
+       least(y1, y2, y3, y4, y5) AS lon_min, greatest(y1, y2, y3, y4, y5) AS lon_max
+FROM ({GRID_CELLS_SQL}) WHERE least(x1, x2, x3, x4, x5) IS NOT NULL AND least(y1, y2, y3, y4, y5) IS NOT NULL
+"""
+
+SENSOR_HOME_CELL_SQL = f"""
+WITH p AS (SELECT DISTINCT sensor_id, sensor_lat, sensor_long FROM legend
+           WHERE sensor_lat IS NOT NULL AND sensor_long IS NOT NULL)
+SELECT p.sensor_id, p.sensor_lat, p.sensor_long, b.cell_id
+FROM p LEFT JOIN ({BOXES_SQL}) b
+  ON b.lat_min < p.sensor_lat AND p.sensor_lat < b.lat_max AND b.lon_min < p.sensor_long AND p.sensor_long < b.lon_max
+"""
+
+CELL_NEIGHBOURS_SQL = f"""
+WITH b AS ({BOXES_SQL})
+SELECT a.cell_id, c.cell_id AS neighbour_id,
+       CASE WHEN c.lat_min = a.lat_max AND least(a.lon_max, c.lon_max) > greatest(a.lon_min, c.lon_min) THEN 'north'
+            WHEN c.lat_max = a.lat_min AND least(a.lon_max, c.lon_max) > greatest(a.lon_min, c.lon_min) THEN 'south'
+            WHEN c.lon_min = a.lon_max THEN 'east' ELSE 'west' END AS side
+FROM b a JOIN b c ON a.cell_id <> c.cell_id AND (
+      ((c.lat_min = a.lat_max OR c.lat_max = a.lat_min) AND least(a.lon_max, c.lon_max) > greatest(a.lon_min, c.lon_min))
+   OR ((c.lon_min = a.lon_max OR c.lon_max = a.lon_min) AND least(a.lat_max, c.lat_max) > greatest(a.lat_min, c.lat_min)))
+"""
+
+
 def grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per grid cell id with its first five ring vertices."""
     return GR.grid_cells(read_table(spark, data_dir, "grid"))

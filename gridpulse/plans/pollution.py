@@ -17,9 +17,11 @@ from gridpulse.operators import sensors as S
 from gridpulse.operators import spatial as SP
 from gridpulse.operators import zoning as Z
 from gridpulse.operators.components import connected_components
+from gridpulse.plans.sensors import TIMED_READINGS_SQL
 from gridpulse.plans.report import REACH_SQL, ZONES_WITH_GEOMETRY_SQL, CELL_REPORT_SQL, report_frame, widths_for
 from gridpulse.plans import common
-from gridpulse.plans.zoning import zones_by_month_frame
+from gridpulse.plans.grid import CELL_GEOMETRY_SQL, GRID_CELLS_SQL
+from gridpulse.plans.zoning import ZONES_BY_MONTH_SQL, zones_by_month_frame
 from gridpulse.session import fits_broadcast
 from gridpulse.sources import read_table
 
@@ -43,6 +45,78 @@ FROM ({CELL_REPORT_SQL}) GROUP BY square_zone_type
 """
 
 
+# Reaching, time-parsed reading rows per zoned cell, by brute force (DuckDB).
+TIMED_REACH_SQL = f"""
+SELECT z.square_id, n.sensor_id, n.value, n.reading_time
+FROM ({ZONES_WITH_GEOMETRY_SQL}) z JOIN ({TIMED_READINGS_SQL}) n
+  ON ((z.x_center - n.sensor_lat) * z.coeff_x) * ((z.x_center - n.sensor_lat) * z.coeff_x)
+   + ((z.y_center - n.sensor_long) * z.coeff_y) * ((z.y_center - n.sensor_long) * z.coeff_y)
+   < n.sensor_radius::DOUBLE * n.sensor_radius::DOUBLE
+"""
+
+CELL_DAILY_POLLUTION_SQL = f"""
+SELECT square_id, reading_time::DATE AS day, count(DISTINCT sensor_id) AS sensor_count, count(*) AS reading_rows,
+       fsum(value) AS pollution, avg(value) AS avg_pollution
+FROM ({TIMED_REACH_SQL}) GROUP BY ALL
+"""
+
+SENSOR_COVERAGE_SQL = f"""
+WITH z AS ({ZONES_WITH_GEOMETRY_SQL}),
+s AS (SELECT DISTINCT sensor_id, sensor_lat, sensor_long, CASE WHEN sensor_id > 0 THEN 500 END AS r FROM legend
+      WHERE sensor_type IS NOT NULL AND sensor_type NOT IN ('Ozono', 'Ozone')),
+p AS (SELECT DISTINCT s.sensor_id, z.square_id, z.square_zone_type FROM z JOIN s
+      ON ((z.x_center - s.sensor_lat) * z.coeff_x) * ((z.x_center - s.sensor_lat) * z.coeff_x)
+       + ((z.y_center - s.sensor_long) * z.coeff_y) * ((z.y_center - s.sensor_long) * z.coeff_y) < s.r::DOUBLE * s.r::DOUBLE),
+a AS (SELECT sensor_id, count(*) AS cells, count(*) FILTER (WHERE square_zone_type = 'living') AS living_cells,
+             count(*) FILTER (WHERE square_zone_type = 'working') AS working_cells,
+             count(*) FILTER (WHERE square_zone_type = 'none') AS none_cells FROM p GROUP BY sensor_id)
+SELECT u.sensor_id, coalesce(cells, 0) AS cells, coalesce(living_cells, 0) AS living_cells,
+       coalesce(working_cells, 0) AS working_cells, coalesce(none_cells, 0) AS none_cells
+FROM (SELECT DISTINCT sensor_id FROM s) u LEFT JOIN a USING (sensor_id)
+"""
+
+ACTIVITY_POLLUTION_CORRELATION_SQL = f"""
+WITH r AS (SELECT * FROM ({CELL_REPORT_SQL}) WHERE square_pollution IS NOT NULL),
+z AS (SELECT square_zone_type AS zone, square_activity, square_pollution FROM r
+      UNION ALL SELECT 'all', square_activity, square_pollution FROM r)
+SELECT zone, count(*) AS cells,
+       CASE WHEN count(*) >= 2 AND var_pop(square_activity) > 0 AND var_pop(square_pollution) > 0
+            THEN corr(square_activity, square_pollution) END AS correlation
+FROM z GROUP BY zone
+"""
+
+
+NEAREST_SENSOR_SQL = f"""
+WITH c AS (SELECT * FROM ({CELL_GEOMETRY_SQL})
+           WHERE x_center IS NOT NULL AND y_center IS NOT NULL AND coeff_x IS NOT NULL AND coeff_y IS NOT NULL),
+s AS (SELECT DISTINCT sensor_id, sensor_lat, sensor_long FROM legend
+      WHERE sensor_lat IS NOT NULL AND sensor_long IS NOT NULL AND sensor_type IS NOT NULL
+        AND sensor_type NOT IN ('Ozono', 'Ozone')),
+d AS (SELECT c.cell_id, s.sensor_id,
+             ((c.x_center - s.sensor_lat) * c.coeff_x) * ((c.x_center - s.sensor_lat) * c.coeff_x)
+           + ((c.y_center - s.sensor_long) * c.coeff_y) * ((c.y_center - s.sensor_long) * c.coeff_y) AS d2
+      FROM c, s)
+SELECT cell_id, arg_min(sensor_id, (d2, sensor_id)) AS sensor_id, sqrt(min(d2)) AS distance_m FROM d GROUP BY cell_id
+"""
+
+CELL_REPORT_BY_MONTH_SQL = f"""
+WITH zm AS ({ZONES_BY_MONTH_SQL}), g AS ({GRID_CELLS_SQL}),
+z AS (SELECT zm.*, (x1 + x3) / 2 AS x_center, (y1 + y3) / 2 AS y_center,
+             CASE WHEN x1 = x3 THEN NULL ELSE 235.0::DOUBLE / abs(x1 - x3) END AS coeff_x,
+             CASE WHEN y1 = y3 THEN NULL ELSE 235.0::DOUBLE / abs(y1 - y3) END AS coeff_y
+      FROM zm LEFT JOIN g ON zm.square_id = g.cell_id),
+n AS (SELECT *, strftime(reading_time, '%Y-%m') AS month FROM ({TIMED_READINGS_SQL})),
+m AS (SELECT z.month, z.square_id, n.sensor_id, n.value FROM z JOIN n ON z.month = n.month
+      AND ((z.x_center - n.sensor_lat) * z.coeff_x) * ((z.x_center - n.sensor_lat) * z.coeff_x)
+        + ((z.y_center - n.sensor_long) * z.coeff_y) * ((z.y_center - n.sensor_long) * z.coeff_y)
+        < n.sensor_radius::DOUBLE * n.sensor_radius::DOUBLE),
+a AS (SELECT month, square_id, count(DISTINCT sensor_id) AS sc, fsum(value) AS sp FROM m GROUP BY ALL)
+SELECT z.month, z.square_id, coalesce(a.sc, 0) AS sensor_count, a.sp AS square_pollution, z.square_zone_type,
+       z.general_square_activity AS square_activity
+FROM z LEFT JOIN a ON z.month = a.month AND z.square_id = a.square_id
+"""
+
+
 def _inputs(spark, data_dir):
     return common.inputs(spark, data_dir)
 

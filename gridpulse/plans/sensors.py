@@ -54,6 +54,92 @@ FROM g LEFT JOIN r ON g.sensor_type IS NOT DISTINCT FROM r.sensor_type AND g.uom
 """
 
 
+def _duck_time(text: str, fmt: str) -> str:
+    """DuckDB expression: ``text`` parsed with the per-row pattern ``fmt`` as a
+    UTC timestamp, null unless it matches field for field."""
+    mask = f"replace(replace(replace(replace(replace({fmt}, 'yyyy', '####'), 'MM', '##'), 'dd', '##'), 'HH', '##'), 'mm', '##')"
+
+    def part(token):
+        return f"substr({text}, strpos({fmt}, '{token}'), {len(token)})"
+
+    iso = (
+        f"{part('yyyy')} || '-' || {part('MM')} || '-' || {part('dd')} || ' ' || {part('HH')} || ':' || {part('mm')} || ':00'"
+    )
+    fields = " AND ".join(f"strpos({fmt}, '{t}') > 0" for t in ("yyyy", "MM", "dd", "HH", "mm"))
+    return (
+        f"CASE WHEN {text} IS NOT NULL AND {fmt} IS NOT NULL AND strpos({fmt}, '#') = 0 AND strpos({text}, '#') = 0 "
+        f"AND regexp_replace({text}, '[0-9]', '#', 'g') = {mask} AND {fields} AND {part('HH')} < '24' "
+        f"THEN try_cast({iso} AS TIMESTAMP) END"
+    )
+
+
+# Normalised readings whose time parses with their own line's pattern, as DuckDB SQL.
+TIMED_READINGS_SQL = f"""
+SELECT r.sensor_id, r.time_instant, {_duck_time('r.time_instant', 'l.time_instant_format')} AS reading_time,
+       CASE l.uom WHEN 'mg/m3' THEN r.measurement * 1.0::DOUBLE / 1000.0::DOUBLE
+                  WHEN 'g/m' THEN r.measurement * 100.0::DOUBLE / 1.0::DOUBLE
+                  WHEN 'ppb' THEN r.measurement * 0.12::DOUBLE / 1e9::DOUBLE END AS value,
+       l.sensor_lat, l.sensor_long, l.sensor_type, CASE WHEN r.sensor_id > 0 THEN 500 END AS sensor_radius
+FROM readings r JOIN legend l ON r.sensor_id = l.sensor_id
+WHERE l.sensor_type IS NOT NULL AND l.sensor_type NOT IN ('Ozono', 'Ozone')
+  AND {_duck_time('r.time_instant', 'l.time_instant_format')} IS NOT NULL
+"""
+
+SENSOR_DAILY_STATS_SQL = f"""
+SELECT sensor_id, reading_time::DATE AS day, count(*) AS rows, count(value) AS value_rows, min(value) AS min_value,
+       max(value) AS max_value, avg(value) AS avg_value, sum(value) AS sum_value
+FROM ({TIMED_READINGS_SQL}) GROUP BY ALL
+"""
+
+CITY_POLLUTION_BY_HOUR_SQL = f"""
+SELECT sensor_type, date_trunc('hour', reading_time) AS hour_start, count(DISTINCT sensor_id) AS sensors,
+       count(*) AS readings, avg(value) AS mean_value
+FROM ({TIMED_READINGS_SQL}) WHERE value IS NOT NULL GROUP BY ALL
+"""
+
+# Readings with their reject reason (null when accepted), as DuckDB SQL.
+CLASSIFIED_READINGS_SQL = f"""
+WITH f AS (SELECT sensor_id, count(*) AS n, count(time_instant_format) AS nf,
+                  count(DISTINCT time_instant_format) AS d, max(time_instant_format) AS fmt
+           FROM legend GROUP BY sensor_id),
+j AS (SELECT r.*, f.n, CASE WHEN f.n = f.nf AND f.d = 1 THEN f.fmt END AS fmt FROM readings r LEFT JOIN f USING (sensor_id))
+SELECT sensor_id, time_instant, measurement, source_file, {_duck_time('time_instant', 'fmt')} AS reading_time,
+       CASE WHEN n IS NULL THEN 'unknown sensor' WHEN fmt IS NULL THEN 'unknown format'
+            WHEN {_duck_time('time_instant', 'fmt')} IS NULL THEN 'bad time' END AS reason
+FROM j
+"""
+
+INGEST_READINGS_SQL = f"""
+SELECT sensor_id, reading_time, time_instant, measurement, source_file
+FROM ({CLASSIFIED_READINGS_SQL}) WHERE reason IS NULL
+"""
+
+SENSOR_READING_GAPS_SQL = f"""
+WITH t AS (SELECT DISTINCT sensor_id, reading_time FROM ({INGEST_READINGS_SQL})),
+g AS (SELECT sensor_id, reading_time,
+             epoch_us(reading_time) - epoch_us(lag(reading_time) OVER (PARTITION BY sensor_id ORDER BY reading_time)) AS gap
+      FROM t)
+SELECT sensor_id, count(*) AS times, min(reading_time) AS first_time, max(reading_time) AS last_time,
+       max(gap) / 3600000000.0::DOUBLE AS max_gap_hours
+FROM g GROUP BY sensor_id
+"""
+
+READINGS_QUALITY_REPORT_SQL = f"""
+WITH c AS ({CLASSIFIED_READINGS_SQL}),
+conv AS (SELECT sensor_id, bool_or(coalesce(uom IN ('mg/m3', 'g/m', 'ppb'), false)) AS ok FROM legend GROUP BY sensor_id),
+d AS (SELECT source_file, count(*) AS n FROM (SELECT DISTINCT sensor_id, time_instant, measurement, source_file FROM readings)
+      GROUP BY source_file)
+SELECT c.source_file, count(*) AS rows, count(*) FILTER (WHERE measurement IS NULL) AS null_measurement,
+       count(*) FILTER (WHERE measurement < 0) AS negative_measurement,
+       count(*) FILTER (WHERE reason IN ('bad time', 'unknown format')) AS bad_time,
+       count(*) FILTER (WHERE reason = 'unknown sensor') AS orphan_rows,
+       count(*) FILTER (WHERE conv.ok = false) AS unconvertible_rows,
+       count(*) - max(d.n) AS repeated_rows
+FROM c LEFT JOIN conv USING (sensor_id) JOIN d USING (source_file)
+GROUP BY c.source_file
+"""
+
+
 def _readings(spark, data_dir):
     return read_table(spark, data_dir, "readings")
 
