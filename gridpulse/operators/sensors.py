@@ -96,18 +96,10 @@ def reading_stats_by_sensor(readings: DataFrame, cfg: JobConfig = DEFAULT) -> Da
     )
 
 
-def sensor_line_stats(readings: DataFrame, legend: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """One row per usable registry line of a sensor that has readings.
-
-    Readings are reduced to one row per sensor before the registry join, so
-    the join and the spatial match see registry-sized inputs only. Columns:
-    sensor_id, sensor_lat, sensor_long, sensor_type, uom, sensor_radius,
-    rows (reading rows), value_rows (non-null converted values), sum_value,
-    min_value, max_value. Conversions are increasing, so the converted minimum
-    is the conversion of the minimum.
-    """
+def line_stats_from_sensor_stats(stats: DataFrame, legend: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Per-line statistics from per-sensor reading statistics (see below)."""
     lines = usable_lines(legend, cfg).select("sensor_id", "sensor_lat", "sensor_long", "sensor_type", "uom")
-    joined = lines.join(reading_stats_by_sensor(readings, cfg), "sensor_id")
+    joined = lines.join(stats, "sensor_id")
     uom = F.col("uom")
     sum_value = None
     for i, (unit, _, _) in enumerate(cfg.unit_factors):
@@ -128,6 +120,19 @@ def sensor_line_stats(readings: DataFrame, legend: DataFrame, cfg: JobConfig = D
     )
 
 
+def sensor_line_stats(readings: DataFrame, legend: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """One row per usable registry line of a sensor that has readings.
+
+    Readings are reduced to one row per sensor before the registry join, so
+    the join and the spatial match see registry-sized inputs only. Columns:
+    sensor_id, sensor_lat, sensor_long, sensor_type, uom, sensor_radius,
+    rows (reading rows), value_rows (non-null converted values), sum_value,
+    min_value, max_value. Conversions are increasing, so the converted minimum
+    is the conversion of the minimum.
+    """
+    return line_stats_from_sensor_stats(reading_stats_by_sensor(readings, cfg), legend, cfg)
+
+
 def sensor_format(legend: DataFrame) -> DataFrame:
     """Per sensor id: its single time pattern, or null with ``format_ok`` false
     when its lines carry a null pattern or disagree."""
