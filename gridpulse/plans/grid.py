@@ -9,7 +9,7 @@ from gridpulse.config import DEFAULT
 from gridpulse.functions.activity import row_total
 from gridpulse.operators import grid as GR
 from gridpulse.operators import spatial as SP
-from gridpulse.operators.reshape import flatten_nested
+from gridpulse.operators.reshape import flatten_nested, pivot_vertices
 from gridpulse.sources import read_table
 
 # One row per feature with its 1-based position, as DuckDB SQL over ``grid``.
@@ -114,6 +114,26 @@ FROM b a JOIN b c ON a.cell_id <> c.cell_id AND (
 """
 
 
+def grid_cells_by_pivot(grid: DataFrame) -> DataFrame:
+    """Grid cells through numbered coordinate values pivoted to ten columns.
+
+    Each kept feature's ring is exploded to positions and values, numbered
+    1..10 from the array positions (position p, value v: 2p + v + 1), and
+    pivoted with explicit pivot values, so no job runs to discover them.
+    """
+    feats = GR.features(grid).where(F.col("cell_id").isNotNull())
+    first = feats.groupBy("cell_id").agg(F.min_by("ring", F.struct("file_name", "pos")).alias("ring"))
+    positions = first.select("cell_id", F.posexplode_outer("ring").alias("p", "xy"))
+    values = positions.select("cell_id", "p", F.posexplode_outer("xy").alias("v", "coordinates"))
+    numbered = values.select("cell_id", (F.col("p") * 2 + F.col("v") + 1).alias("rn"), "coordinates")
+    return pivot_vertices(numbered, "cell_id", "rn", "coordinates").select("cell_id", *GR.VERTEX_COLUMNS)
+
+
+def pivot_vertices_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid cells by exploding and pivoting coordinate values."""
+    return grid_cells_by_pivot(read_table(spark, data_dir, "grid"))
+
+
 def grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per grid cell id with its first five ring vertices."""
     return GR.grid_cells(read_table(spark, data_dir, "grid"))

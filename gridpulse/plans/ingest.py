@@ -9,8 +9,6 @@ from gridpulse.functions import time as TM
 from gridpulse.session import fresh_dir, output_dir
 from gridpulse.sources import read_table
 from gridpulse.sources.schemas import ACTIVITY, MEASURES, READINGS
-from gridpulse.sources.sinks import write_overwrite
-from gridpulse.sources.text import scan_delimited_untyped
 
 RECORD = [f.name for f in ACTIVITY.fields if f.name != "source_file"]
 READING = [f.name for f in READINGS.fields if f.name != "source_file"]
@@ -159,14 +157,3 @@ def activity_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         weighted(late).alias("late_rows"),
         F.sum(n - 1).cast("long").alias("repeated_rows"),
     )
-
-
-def untyped_text_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activity exported as tab-separated text, then read back without a schema.
-
-    Every field comes back as text in positional columns ``_c0 ... _c8``.
-    """
-    path = f"{output_dir(spark, 'untyped_text_load')}/activity_tsv"
-    act = read_table(spark, data_dir, "activity")
-    write_overwrite(act, path, fmt="csv", sep="\t", header=False, nullValue=r"\N")
-    return scan_delimited_untyped(spark, path, sep="\t")

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from gridpulse.plans import activity, grid, ingest, pollution, sensors
+from gridpulse.plans import activity, grid, pollution, sensors
 from gridpulse.plans.zoning import BAND_LABELS_SQL
 from gridpulse.plans.report import CELL_REPORT_SQL, NORMALISED_READINGS_SQL, ZONES_WITH_GEOMETRY_SQL
 from tests.sql_compare import duck
@@ -142,14 +142,3 @@ def test_flatten_geojson_counts_every_value(spark, data):
         "FROM unnest(f.geometry.coordinates) u(r)) END) FROM f"
     ).fetchall()[0]
     assert grid.flatten_geojson(spark, path).count() == expected
-
-
-def test_untyped_text_round_trip(spark, data):
-    path, con = data
-    df = ingest.untyped_text_load(spark, path)
-    assert df.columns == [f"_c{i}" for i in range(9)]
-    assert all(f.dataType.typeName() == "string" for f in df.schema.fields)
-    (n,) = con.sql("SELECT count(*) FROM activity").fetchall()[0]
-    assert df.count() == n
-    nulls = con.sql("SELECT count(*) FILTER (WHERE square_id IS NULL) FROM activity").fetchall()[0][0]
-    assert df.where("_c0 IS NULL").count() == nulls
