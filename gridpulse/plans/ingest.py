@@ -64,7 +64,9 @@ def classify_activity(activity: DataFrame) -> DataFrame:
 
 def write_activity_ingest(classified: DataFrame, out: str, mode: str = "overwrite") -> None:
     accepted = classified.where(F.col("reason").isNull()).drop("reason")
-    accepted.write.mode(mode).partitionBy("day").parquet(f"{out}/accepted")
+    # Rebalance by day: few files per day, while a hot day is still split
+    # across writer tasks by adaptive execution.
+    accepted.hint("rebalance", "day").write.mode(mode).partitionBy("day").parquet(f"{out}/accepted")
     classified.where(F.col("reason").isNotNull()).drop("day").write.mode(mode).parquet(f"{out}/quarantine")
 
 
@@ -92,7 +94,8 @@ def activity_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     merged = merge_distinct(read_table(spark, data_dir, "activity"), RECORD)
     path = fresh_dir(spark, "activity_merged")
-    merged.withColumn("day", TM.utc_date(F.col("time_interval"))).write.partitionBy("day").parquet(path)
+    merged = merged.withColumn("day", TM.utc_date(F.col("time_interval")))
+    merged.hint("rebalance", "day").write.partitionBy("day").parquet(path)
     return spark.read.parquet(path).select(*ACTIVITY.fieldNames())
 
 

@@ -119,10 +119,20 @@ def _zones(spark: SparkSession, data_dir: str, cfg: JobConfig, job: str) -> Data
 
 
 def widths_for(grid: DataFrame, cfg: JobConfig):
-    """Bucket widths of the radius join, from the grid's cell geometry."""
+    """Bucket widths of the radius join, from the geometry of every feature.
+
+    Taken over all features, repeated ids included, the smallest scale is at
+    most that of the cells kept, so the widths stay a safe bound; no shuffle
+    is needed to deduplicate ids first.
+    """
     if cfg.literal:
         return None, None
-    geo = GR.with_center_and_scale(GR.grid_cells(grid), cfg)
+    feats = GR.features(grid)
+    cols = []
+    for i in range(5):
+        position = F.get(F.col("ring"), i)
+        cols += [F.get(position, 1).alias(f"x{i + 1}"), F.get(position, 0).alias(f"y{i + 1}")]
+    geo = GR.with_center_and_scale(feats.select(*cols), cfg)
     return SP.reach_widths(geo, float(cfg.sensor_radius_m))
 
 

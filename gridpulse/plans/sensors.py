@@ -239,7 +239,7 @@ def write_readings_ingest(classified: DataFrame, out: str, mode: str = "overwrit
     accepted = classified.where(F.col("reason").isNull()).select(
         "sensor_id", "reading_time", "time_instant", "measurement", "source_file", TM.utc_date_of(F.col("reading_time")).alias("day")
     )
-    accepted.write.mode(mode).partitionBy("day").parquet(f"{out}/accepted")
+    accepted.hint("rebalance", "day").write.mode(mode).partitionBy("day").parquet(f"{out}/accepted")
     rejected = classified.where(F.col("reason").isNotNull()).drop("reading_time")
     rejected.write.mode(mode).parquet(f"{out}/quarantine")
 
