@@ -187,3 +187,8 @@ def literal_zones_with_stats(activity: DataFrame, stats: DataFrame, cfg: JobConf
     return agg.withColumn(
         "square_zone_type", A.majority_label(F.col("living_votes"), F.col("working_votes"), literal=True)
     ).select(*ZONE_COLUMNS)
+
+
+def union_bands(working: DataFrame, living: DataFrame) -> DataFrame:
+    """All rows of two labelled bands, duplicates kept (UNION ALL by name)."""
+    return working.unionByName(living)
