@@ -24,7 +24,7 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: str | No
     return w
 
 
-def ingest_activity_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True) -> DataFrame:
+def ingest_activity_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None) -> DataFrame:
     """Accepted activity rows appended by UTC day; rejected rows quarantined with a reason."""
     classified = classify_activity(activity_stream(spark, landing))
     accepted = classified.where(F.col("reason").isNull()).drop("reason")
@@ -32,6 +32,7 @@ def ingest_activity_stream(spark: SparkSession, landing: str, out: str, checkpoi
     run(
         [_file_sink(accepted, f"{out}/accepted", f"{checkpoint}/accepted", "day"), _file_sink(rejected, f"{out}/quarantine", f"{checkpoint}/quarantine")],
         available_now,
+        state_partitions,
     )
     return spark.read.parquet(f"{out}/accepted").select(*ACTIVITY.fieldNames(), "day")
 
@@ -52,11 +53,12 @@ def ingest_readings_stream(
     run(
         [_file_sink(accepted, f"{out}/accepted", f"{checkpoint}/accepted", "day"), _file_sink(rejected, f"{out}/quarantine", f"{checkpoint}/quarantine")],
         available_now,
+        state_partitions,
     )
     return spark.read.parquet(f"{out}/accepted").select("sensor_id", "reading_time", "time_instant", "measurement", "source_file")
 
 
-def merge_activity_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True) -> DataFrame:
+def merge_activity_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None) -> DataFrame:
     """Each distinct activity record stored once, in its UTC day's partition.
 
     Deduplication state holds every record key seen, with no watermark, so a
@@ -65,12 +67,12 @@ def merge_activity_stream(spark: SparkSession, landing: str, out: str, checkpoin
     """
     stream = activity_stream(spark, landing).dropDuplicates(RECORD)
     stream = stream.withColumn("day", TM.utc_date(F.col("time_interval")))
-    run(_file_sink(stream, out, checkpoint, "day"), available_now)
+    run(_file_sink(stream, out, checkpoint, "day"), available_now, state_partitions)
     return spark.read.parquet(out).select(*ACTIVITY.fieldNames())
 
 
-def dedupe_readings_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True) -> DataFrame:
+def dedupe_readings_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None) -> DataFrame:
     """Each distinct reading stored once, however often it is redelivered."""
     stream = readings_stream(spark, landing).dropDuplicates(READING)
-    run(_file_sink(stream, out, checkpoint), available_now)
+    run(_file_sink(stream, out, checkpoint), available_now, state_partitions)
     return spark.read.parquet(out).select(*READINGS.fieldNames())

@@ -44,15 +44,15 @@ def _kept_rows(stream: DataFrame, cfg: JobConfig) -> DataFrame:
     )
 
 
-def band_totals_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, cfg: JobConfig = DEFAULT, available_now: bool = True) -> DataFrame:
+def band_totals_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, cfg: JobConfig = DEFAULT, available_now: bool = True, state_partitions: int | None = None) -> DataFrame:
     """Per cell and band: running activity total and row count."""
     rows = _kept_rows(activity_stream(spark, landing), cfg)
     agg = rows.groupBy("square_id", "band").agg(F.sum("total").alias("band_total"), F.count(F.lit(1)).alias("rows"))
-    run(_complete(agg, checkpoint, _publish(out)), available_now)
+    run(_complete(agg, checkpoint, _publish(out)), available_now, state_partitions)
     return spark.read.parquet(out)
 
 
-def zone_labels_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, cfg: JobConfig = DEFAULT, available_now: bool = True) -> DataFrame:
+def zone_labels_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, cfg: JobConfig = DEFAULT, available_now: bool = True, state_partitions: int | None = None) -> DataFrame:
     """Zone label of every cell, republished after each delivery.
 
     The state holds one row per cell (band totals and row statistics); each
@@ -74,7 +74,7 @@ def zone_labels_stream(spark: SparkSession, landing: str, out: str, checkpoint:
         zones, _ = Z.zones_and_stats(cells)
         return zones
 
-    run(_complete(per_cell, checkpoint, _publish(out, label)), available_now)
+    run(_complete(per_cell, checkpoint, _publish(out, label)), available_now, state_partitions)
     return spark.read.parquet(out)
 
 
@@ -88,6 +88,7 @@ def cell_pollution_stream(
     checkpoint: str,
     cfg: JobConfig = DEFAULT,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Per-cell pollution kept current as readings arrive.
 
@@ -106,11 +107,11 @@ def cell_pollution_stream(
             "square_id", F.coalesce(F.col("sensor_count"), F.lit(0)).cast("long").alias("sensor_count"), *cols[2:]
         )
 
-    run(_complete(per_sensor, checkpoint, _publish(out, report)), available_now)
+    run(_complete(per_sensor, checkpoint, _publish(out, report)), available_now, state_partitions)
     return spark.read.parquet(out)
 
 
-def sliding_hot_cells_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, cfg: JobConfig = DEFAULT, available_now: bool = True) -> DataFrame:
+def sliding_hot_cells_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, cfg: JobConfig = DEFAULT, available_now: bool = True, state_partitions: int | None = None) -> DataFrame:
     """Busiest cell of every one-hour window sliding by ten minutes.
 
     No watermark: windows stay open, so a late row still counts. The top cell
@@ -126,12 +127,19 @@ def sliding_hot_cells_stream(spark: SparkSession, landing: str, out: str, checkp
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "square_id", "total"
         )
 
-    run(_complete(agg, checkpoint, _publish(out, top)), available_now)
+    run(_complete(agg, checkpoint, _publish(out, top)), available_now, state_partitions)
     return spark.read.parquet(out)
 
 
 def hourly_activity_watermark_stream(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, lateness: str = "1 day", cfg: JobConfig = DEFAULT, available_now: bool = True
+    spark: SparkSession,
+    landing: str,
+    out: str,
+    checkpoint: str,
+    lateness: str = "1 day",
+    cfg: JobConfig = DEFAULT,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Hourly activity per cell, each hour closed once the event-time watermark
     passes its end plus ``lateness``; rows arriving after that are dropped.
@@ -144,5 +152,5 @@ def hourly_activity_watermark_stream(
         .select(F.col("w.start").alias("hour_start"), F.col("w.end").alias("hour_end"), "square_id", "total", "rows")
     )
     w = agg.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).outputMode("append")
-    run(w, available_now)
+    run(w, available_now, state_partitions)
     return spark.read.parquet(out)

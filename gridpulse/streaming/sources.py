@@ -29,14 +29,23 @@ def readings_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
     return delivery_stream(spark, landing, READINGS, files_per_batch)
 
 
-def run(writers, available_now: bool = True):
+def run(writers, available_now: bool = True, state_partitions: int | None = None):
     """Start configured stream writers together and wait until all caught up.
 
     With ``available_now`` each query processes what has landed and stops;
     otherwise the queries keep running after catching up and are returned.
+    ``state_partitions`` fixes the number of state-store partitions of a
+    stateful query on its first start (it is kept in the checkpoint after).
     """
     writers = writers if isinstance(writers, (list, tuple)) else [writers]
-    queries = [(w.trigger(availableNow=True) if available_now else w).start() for w in writers]
+    spark = writers[0]._df.sparkSession
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        queries = [(w.trigger(availableNow=True) if available_now else w).start() for w in writers]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
     for q in queries:
         if available_now:
             q.awaitTermination()

@@ -75,6 +75,7 @@ def sensor_spikes_stream(
     ratio: float = 3.0,
     warmup: int = 8,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Flagged spikes appended to a file sink as readings stream in."""
     lines = S.usable_lines(legend, cfg).select("sensor_id", "uom", "time_instant_format")
@@ -89,5 +90,5 @@ def sensor_spikes_stream(
         _detector(alpha, k, ratio, warmup), SPIKES, STATE, "append", GroupStateTimeout.NoTimeout
     )
     w = flagged.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).outputMode("append")
-    run(w, available_now)
+    run(w, available_now, state_partitions)
     return spark.read.schema(SPIKES).parquet(out)
