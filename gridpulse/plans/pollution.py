@@ -22,7 +22,6 @@ from gridpulse.plans.report import REACH_SQL, ZONES_WITH_GEOMETRY_SQL, CELL_REPO
 from gridpulse.plans import common
 from gridpulse.plans.grid import CELL_GEOMETRY_SQL, GRID_CELLS_SQL
 from gridpulse.plans.zoning import ZONES_BY_MONTH_SQL, zones_by_month_frame
-from gridpulse.session import fits_broadcast
 from gridpulse.sources import read_table
 
 CELL_SENSOR_PAIRS_SQL = f"""
