@@ -6,10 +6,10 @@ Two rule profiles share one set of operators:
   rest of the day; cells are labelled by their band totals; a cell with no vote
   is ``none``; the centre and scale use opposite ring corners; the reach test is
   a true planar distance; rows without cell or time are dropped.
-* ``literal`` -- the rules of the original batch job as written: 09:00:00 is in
+* ``literal`` -- the legacy rules as first written: 09:00:00 is in
   both bands and evenings in neither, single rows are labelled against per-cell
   band statistics, ties and empty votes give ``working``, the centre uses
-  adjacent corners and the reach test is the original (non-distance) formula.
+  adjacent corners and the reach test is the legacy (non-distance) formula.
 """
 
 from __future__ import annotations

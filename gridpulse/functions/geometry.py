@@ -48,7 +48,7 @@ def cell_scale(cfg: JobConfig) -> tuple[Column, Column]:
 def squared_distance(xc, yc, cx, cy, lat, lon, literal: bool = False) -> Column:
     """Planar squared distance in metres between a cell centre and a point.
 
-    The literal form is the original job's expression, which is not a distance:
+    The literal form is the legacy expression, which is not a distance:
     ``(xc - lat)^2 * cx^2 + (yc - lon) * (xc - lon) * cy^2``.
     """
     xc, yc, cx, cy, lat, lon = map(_c, (xc, yc, cx, cy, lat, lon))

@@ -66,7 +66,7 @@ def band_of(ms: Column, start_s: int, end_s: int) -> Column:
 
 
 def literal_bands(ms: Column, start_s: int, end_s: int) -> Column:
-    """Bands of the original rules, as an array (a row may be in 0, 1 or 2).
+    """Bands of the legacy rules, as an array (a row may be in 0, 1 or 2).
 
     working keeps clock times from start to end inclusive, to the second;
     living keeps 00:00:00 up to start inclusive. The start second is in both,

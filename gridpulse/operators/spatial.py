@@ -64,7 +64,7 @@ def reach_pairs(
     d2 = G.squared_distance("x_center", "y_center", "coeff_x", "coeff_y", lat, lon, literal)
     reach = d2 < F.col(radius).cast("double") * F.col(radius).cast("double")
     if literal:
-        # The original test has unbounded reach, so it cannot be bucketed: Spark
+        # The legacy test has unbounded reach, so it cannot be bucketed: Spark
         # runs a broadcast nested loop when the points are small, else a
         # partitioned cartesian product.
         p = pts.withColumnsRenamed({k: f"_p_{k}" for k in keys})

@@ -84,8 +84,8 @@ UNKNOWN_CELLS_SQL = f"""
 SELECT * FROM ({CELL_REPORT_SQL}) WHERE sensor_count = 0 OR square_zone_type = 'none'
 """
 
-# The whole report under the original rules: literal zones, centre from
-# vertices 1 and 2 (latitude) and 1 and 3 (longitude), the original reach test.
+# The whole report under the legacy rules: literal zones, centre from
+# vertices 1 and 2 (latitude) and 1 and 3 (longitude), the legacy reach test.
 CELL_REPORT_LITERAL_SQL = f"""
 WITH zl AS ({ZP.ACTIVITY_ZONES_LITERAL_SQL}), c AS ({GRID_CELLS_SQL}),
 z AS (SELECT zl.*, (x1 + x2) / 2 AS xc, (y1 + y3) / 2 AS yc,
@@ -300,7 +300,7 @@ def zone_pollution_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_pollution_report_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole job under the original rules, for comparison with old results."""
+    """The whole job under the legacy rules, for comparison with old results."""
     return run_zone_pollution_report(spark, data_dir, LITERAL_CONFIG)
 
 

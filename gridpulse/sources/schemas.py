@@ -1,7 +1,7 @@
 """Declared schemas of the inputs.
 
 Columnar inputs (one Parquet table per input) carry a ``source_file`` column
-naming the delivery file each row arrived in; the original delimited layouts
+naming the delivery file each row arrived in; the legacy delimited layouts
 omit it and are described by the ``*_TEXT`` schemas.
 """
 

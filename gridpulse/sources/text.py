@@ -1,4 +1,4 @@
-"""Delimited-text and GeoJSON readers in the original job's file layouts.
+"""Delimited-text and GeoJSON readers in the legacy file layouts.
 
 Activity files are tab-separated, readings and the legend comma-separated;
 none has a header and ``\\N`` marks a null. Grid files are multi-line GeoJSON
