@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridpulse.config import DEFAULT, JobConfig
 from gridpulse.operators import grid as GR
 from gridpulse.operators import zoning as Z
-from gridpulse.session import output_dir
+from gridpulse.session import fresh_dir
 from gridpulse.sources import read_table
 from gridpulse.sources.sinks import write_overwrite
 
@@ -24,7 +24,9 @@ def zones(spark: SparkSession, activity: DataFrame, job: str, cfg: JobConfig = D
     it; the literal rules save their band statistics instead, as they label
     single rows and so read the activity twice.
     """
-    base = f"{output_dir(spark, job)}/_zones"
+    # A folder of this run only: the returned zones read it lazily, so a later
+    # run of the same job must not replace it underneath.
+    base = fresh_dir(spark, f"{job}-zones")
     if cfg.literal:
         write_overwrite(Z.band_stats(activity, cfg), f"{base}/band_stats_literal")
         return Z.literal_zones_with_stats(activity, spark.read.parquet(f"{base}/band_stats_literal"), cfg)
