@@ -38,7 +38,13 @@ def ingest_activity_stream(spark: SparkSession, landing: str, out: str, checkpoi
 
 
 def ingest_readings_stream(
-    spark: SparkSession, landing: str, legend: DataFrame, out: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    landing: str,
+    legend: DataFrame,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Readings with parsed times appended by UTC day; unusable rows quarantined.
 
