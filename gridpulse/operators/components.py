@@ -1,70 +1,69 @@
 """Connected components of an undirected graph given as an edge list.
 
-Alternating large-star and small-star rounds (Kiveris et al., "Connected
-Components in MapReduce and Beyond", SoCC 2014) converge in O(log^2 n)
-rounds. Each round is an aggregation and a join over edges; the edge table
-is written and read back every round, so lineage stays short and a lost
-executor costs one round. Every node ends attached to its component's
-smallest id.
+Every round merges each node into one neighbour, the one with most edges,
+and relabels the edges; those that now run within a merged node go. A star
+collapses in one round, and random choice among equals shrinks paths and
+grids by a constant factor, so few rounds are needed. No step collects a
+node's neighbours: counts and minima combine before they are shuffled. Each
+round's tables are written and read back, so lineage stays short and a lost
+executor costs one round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.session import fresh_dir
 
 
-def _min_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("u").agg(F.min("v").alias("m"))
+def _merges(edges: DataFrame, salt: int) -> DataFrame:
+    """(node, into): the best of each node and its neighbours."""
+    both = edges.unionByName(edges.select(F.col("u").alias("v"), F.col("v").alias("u")))
+    edge_counts = both.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
 
+    def rank(node: str) -> Column:
+        return F.struct((-F.col("n")).alias("n"), F.xxhash64(node, F.lit(salt)).alias("h"), F.col(node).alias("node"))
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    # For each node u with m = min(N(u) + u): connect every larger neighbour to m.
-    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    m = _min_neighbour(both).withColumn("m", F.least("m", "u"))
-    j = both.join(m, "u").where(F.col("v") > F.col("u"))
-    return j.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    own = edge_counts.select(F.col("v").alias("node"), rank("v").alias("best"))
+    others = both.join(edge_counts, "v").groupBy(F.col("u").alias("node")).agg(F.min(rank("v")).alias("best"))
+    return own.unionByName(others).groupBy("node").agg(F.min("best")["node"].alias("into"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    # Orient every edge from larger to smaller; connect u and its smaller
-    # neighbours to the smallest of them.
-    directed = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where(F.col("u") != F.col("v"))
-    m = _min_neighbour(directed)
-    j = directed.join(m, "u")
-    moved = j.select(F.col("v").alias("u"), F.col("m").alias("v")).where(F.col("u") != F.col("v"))
-    to_min = m.select("u", F.col("m").alias("v"))
-    return moved.unionByName(to_min).distinct()
-
-
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node id it connects to.
 
-    ``nodes`` has column ``node``; ``edges`` has ``u`` and ``v`` (either
-    direction). Isolated nodes are their own component.
+    ``nodes`` has column ``node``; ``edges`` has ``u`` and ``v`` in either
+    direction, repeats allowed. Isolated nodes are their own component. Edges
+    must run between listed nodes.
     """
     base = fresh_dir(spark, "components")
-    e = edges.select(F.col("u").cast("long").alias("u"), F.col("v").cast("long").alias("v")).where(
-        F.col("u") != F.col("v")
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{base}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{base}/{name}")
+
+    u, v = F.col("u").cast("long"), F.col("v").cast("long")
+    left = saved(edges.select(F.least(u, v).alias("u"), F.greatest(u, v).alias("v")).where("u != v").distinct(), "edges0")
+    rounds: list[DataFrame] = []
+    while not left.isEmpty():
+        i = len(rounds)
+        merges = saved(_merges(left, i), f"merges{i}")
+        rounds.append(merges)
+        a = merges.select(F.col("node").alias("u"), F.col("into").alias("a"))
+        b = merges.select(F.col("node").alias("v"), F.col("into").alias("b"))
+        moved = left.join(a, "u").join(b, "v").where("a != b")
+        left = saved(moved.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).distinct(), f"edges{i + 1}")
+
+    found = nodes.select(F.col("node").cast("long").alias("node"))
+    if not rounds:
+        return found.withColumn("component", F.col("node"))
+    roots = rounds[-1].withColumnRenamed("into", "root")
+    for merges in reversed(rounds[:-1]):
+        later = roots.withColumnRenamed("node", "into")
+        roots = merges.join(later, "into", "left").select("node", F.coalesce("root", "into").alias("root"))
+    roots = saved(roots, "roots")
+    smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
+    return found.join(roots.join(smallest, "root").select("node", "component"), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
     )
-    path = f"{base}/r0"
-    e.distinct().write.parquet(path)
-    e = spark.read.parquet(path)
-    for i in range(1, max_rounds + 1):
-        nxt = _small_star(_large_star(e))
-        path = f"{base}/r{i}"
-        nxt.write.parquet(path)
-        nxt = spark.read.parquet(path)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    # After convergence every edge points from a node to its component's root.
-    roots = e.groupBy("u").agg(F.min("v").alias("root"))
-    n = nodes.select(F.col("node").cast("long").alias("node"))
-    j = n.join(roots, n["node"] == roots["u"], "left")
-    return j.select("node", F.least(F.coalesce(F.col("root"), F.col("node")), F.col("node")).alias("component"))
