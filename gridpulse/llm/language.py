@@ -144,9 +144,14 @@ def learn(labelled: DataFrame, vocabulary: str, text_col: str = "text", lang_col
     labelled = labelled.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")
     ).where(F.col("lang").isNotNull())
-    share = labelled.groupBy("lang").agg((F.lit(float(TEXTS_PER_LANGUAGE)) / F.count(F.lit(1))).alias("share"))
-    chosen = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.col("share") * 1_000_000
-    sample = labelled.join(share, "lang").where(chosen).select("lang", "text")
+    texts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    langs = sorted(texts)
+    if not langs:
+        return [], np.empty((0, 0))
+    share = F.array(*[F.lit(TEXTS_PER_LANGUAGE / texts[name]) for name in langs])
+    place = F.array_position(F.array(*[F.lit(name) for name in langs]), F.col("lang"))
+    chosen = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.element_at(share, place.cast("int")) * 1_000_000
+    sample = labelled.where(chosen).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,11 +171,10 @@ def learn(labelled: DataFrame, vocabulary: str, text_col: str = "text", lang_col
     counted = sample.mapInArrow(count, "lang string, word binary, n long")
     counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).write.parquet(folder)
     words = spark.read.parquet(folder)
-    langs = sorted(r.lang for r in words.select("lang").distinct().collect())
     pieces = Pieces.read(vocabulary)
     p = np.full((len(pieces), len(langs)), 1 / len(pieces))
 
-    for _ in range(ROUNDS if langs else 0):
+    for _ in range(ROUNDS):
         now = spark.sparkContext.broadcast(p)
 
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -131,9 +131,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", F.col("toxic").alias("label"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     usable = labels.where(~held_out & F.col("label").isNotNull())
-    share = usable.groupBy("label").agg((F.lit(float(EXAMPLES_PER_LABEL)) / F.count(F.lit(1))).alias("share"))
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000
-    sample = usable.join(share, "label").where(chosen).select("doc_id", "label")
+    toxic, clean = usable.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    share = F.when(F.col("label") == 1, EXAMPLES_PER_LABEL / max(1, toxic)).otherwise(EXAMPLES_PER_LABEL / max(1, clean))
+    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     model = learn(docs.join(sample, "doc_id").withColumnRenamed("doc_id", "id"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), *model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
