@@ -134,6 +134,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     toxic, clean = usable.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     share = F.when(F.col("label") == 1, EXAMPLES_PER_LABEL / max(1, toxic)).otherwise(EXAMPLES_PER_LABEL / max(1, clean))
     sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    model = learn(docs.join(sample, "doc_id").withColumnRenamed("doc_id", "id"))
+    # The sample's size is bounded, so no text is shuffled to find its own.
+    model = learn(docs.join(F.broadcast(sample), "doc_id").withColumnRenamed("doc_id", "id"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), *model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
