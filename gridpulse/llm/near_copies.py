@@ -14,7 +14,7 @@ Groups of copies can be huge, so pairs are not formed freely:
    the text whose sketches are shared most. In a group of copies that is
    mostly the text that they were made from.
 3. Only texts that aren't linked to their centre are compared with all others
-   that share a sketch, if 256 more hashes leave a similarity of 0.8 likely.
+   that share a sketch, if 1024 more hashes leave a similarity of 0.8 likely.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ SIMILARITY = 0.8
 # At 0.8, two texts share none of 12 sketches of 3 shingles once in 5,000 pairs.
 SKETCHES, IN_SKETCH = 12, 3
 # Hashes kept as one bit each. Two texts of similarity s differ in (1 - s) / 2
-# of them; up to 35 of 256 are let through, two deviations over the mean at 0.8.
-BITS, MOST_DIFFERENT = 256, 35
+# of them; up to 122 of 1024 are let through, two deviations over the mean at 0.8.
+BITS, MOST_DIFFERENT = 1024, 122
 # Shorter texts have no near copies but exact ones: one shingle is over a fifth.
 FEWEST_SHINGLES = 4
 
@@ -85,8 +85,8 @@ def sketch_bits(found: np.ndarray) -> np.ndarray:
     """One bit of each of ``BITS`` MinHashes, as long integers."""
     short = (found >> np.uint64(16)).astype(np.uint32)
     least = np.full(BITS, 0xFFFFFFFF, np.uint32)
-    for i in range(0, len(short), 1024):
-        np.minimum(least, (short[None, i : i + 1024] * _BIT_FACTORS[:, None]).min(axis=1), out=least)
+    for i in range(0, len(short), 256):
+        np.minimum(least, (short[i : i + 256, None] * _BIT_FACTORS).min(axis=0), out=least)
     # The lowest bit of a product of odd factors is that of the shingle's hash.
     return np.packbits((least & np.uint32(1)).astype(np.uint8)).view(np.int64)
 
@@ -192,10 +192,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
     firsts = classes.where("id = first").select("id").distinct()
     standing = read.where("sketches IS NOT NULL").join(firsts, "id")
-    sketched = saved(standing.select("id", "shingles", "bits", F.explode("sketches").alias("sketch")), "sketched")
-
+    sketched = saved(standing.select("id", F.explode("sketches").alias("sketch")), "sketched")
     sharing = sketched.groupBy("sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = saved(sketched.select("id", "sketch").join(sharing, "sketch"), "shared")
+    shared = saved(sketched.join(sharing, "sketch"), "shared")
     central = shared.groupBy("id").agg(F.sum(F.log2("n")).alias("weight"))
     centres = (
         shared.join(central, "id").groupBy("sketch").agg(F.max(F.struct(F.round("weight", 6).alias("weight"), (-F.col("id")).alias("id")))["id"].alias("centre"))
@@ -214,14 +213,16 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     # Texts that share a sketch and are still apart from its centre's group.
     groups = saved(connected_components(spark, firsts.withColumnRenamed("id", "node"), to_centre.toDF("u", "v")), "groups")
+    centre_group = centres.join(groups, F.col("centre") == F.col("node")).select("sketch", F.col("component").alias("centre_group"))
     grouped = saved(
-        sketched.join(sharing.select("sketch"), "sketch").join(groups.withColumnsRenamed({"node": "id", "component": "group"}), "id"), "grouped"
+        shared.select("sketch", "id").join(groups.toDF("id", "group"), "id").join(centre_group, "sketch").withColumn("apart", F.col("group") != F.col("centre_group")),
+        "grouped",
     )
-    centre_group = centres.join(groups, F.col("centre") == F.col("node")).select("sketch", F.col("component").alias("centre_group"))
-    apart = grouped.join(centre_group, "sketch").where(F.col("group") != F.col("centre_group"))
-    x = apart.select("sketch", *[F.col(c).alias(f"x_{c}") for c in ("id", "group", "shingles", "bits")])
-    y = grouped.select("sketch", *[F.col(c).alias(f"y_{c}") for c in ("id", "group", "shingles", "bits")])
-    pairs = x.join(y, (x["sketch"] == y["sketch"]) & (F.col("x_group") != F.col("y_group")) & _alike("x_", "y_"))
+    split = grouped.where("apart").select("sketch").distinct()
+    compared = saved(grouped.join(split, "sketch", "left_semi").join(read.where("bits IS NOT NULL").select("id", "shingles", "bits"), "id"), "compared")
+    x = compared.where("apart").select("sketch", *[F.col(c).alias(f"x_{c}") for c in ("id", "group", "shingles", "bits")])
+    y = compared.select("sketch", *[F.col(c).alias(f"y_{c}") for c in ("id", "group", "shingles", "bits")])
+    pairs = x.join(y, "sketch").where((F.col("x_group") != F.col("y_group")) & _alike("x_", "y_"))
     pairs = pairs.select(F.least("x_id", "y_id").alias("a"), F.greatest("x_id", "y_id").alias("b")).distinct()
     tried = with_centre.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     across = linked(pairs.join(tried, ["a", "b"], "left_anti"), "across")
