@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridpulse.functions import geometry as G
+from gridpulse.session import fresh_dir
 
 CELL_GEOMETRY = ["x_center", "y_center", "coeff_x", "coeff_y"]
 
@@ -87,6 +88,37 @@ def reach_pairs(
     return cl_b.join(pts_b, ["_bx", "_by", *keys], "inner").where(reach).withColumn("d2", d2).drop("_bx", "_by")
 
 
+# Wider than any distance on Earth; a cell out of this reach has no usable scale.
+_WIDEST_M = 1e9
+
+
+def nearest_pairs(cells: DataFrame, points: DataFrame, start_m: float, key: str = "cell_id") -> DataFrame:
+    """Pairs of each cell with all points in reach, where the reach widens until there are any.
+
+    The first search goes ``start_m`` metres far; only cells without a point
+    are searched again, four times as far. So every cell meets its nearest
+    point, and none is compared with all points. Columns as ``reach_pairs``.
+    """
+    spark = cells.sparkSession
+    base = fresh_dir(spark, "nearest-pairs")
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{base}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{base}/{name}")
+
+    left, points = saved(cells, "cells"), saved(points, "points")
+    width = reach_widths(left, 1.0)
+    found, reach = None, start_m
+    while True:
+        widths = (None, None) if width[0] is None else (width[0] * reach, width[1] * reach)
+        pairs = saved(reach_pairs(left, points.withColumn("_reach", F.lit(reach)), widths, radius="_reach").drop("_reach"), f"pairs-{reach:.0f}")
+        found = pairs if found is None else found.unionByName(pairs)
+        left = saved(left.join(pairs.select(key).distinct(), key, "left_anti"), f"left-{reach:.0f}")
+        reach *= 4
+        if reach > _WIDEST_M or width[0] is None or left.isEmpty() or points.isEmpty():
+            return found
+
+
 def point_in_cell(points: DataFrame, boxes: DataFrame, lat: str = "sensor_lat", lon: str = "sensor_long", width: float = 1 / 64) -> DataFrame:
     """Left match of points to the box that strictly contains them.
 

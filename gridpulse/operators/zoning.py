@@ -18,12 +18,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridpulse.config import DEFAULT, JobConfig
 from gridpulse.functions import activity as A
 from gridpulse.functions import time as TM
 
-BAND_STATS_COLUMNS = ["band", "min_total", "max_total", "avg_total", "cell_count"]
+BAND_STATS = T.StructType(
+    [
+        T.StructField("band", T.StringType()),
+        *[T.StructField(name, T.DoubleType()) for name in ("min_total", "max_total", "avg_total")],
+        T.StructField("cell_count", T.LongType()),
+    ]
+)
+BAND_STATS_COLUMNS = BAND_STATS.fieldNames()
 ZONE_COLUMNS = [
     "square_id",
     "square_zone_type",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridpulse.functions import time as TM
 from gridpulse.session import fresh_dir, output_dir
@@ -54,6 +55,11 @@ FROM q JOIN d USING (source_file) LEFT JOIN lc USING (source_file)
 """
 
 
+# Accepted activity as stored; read back with it, since a day-partitioned
+# table without rows has no file that would tell its schema.
+STORED_ACTIVITY = T.StructType([*ACTIVITY.fields, T.StructField("day", T.DateType())])
+
+
 def classify_activity(activity: DataFrame) -> DataFrame:
     """Activity rows with ``reason`` (null when accepted) and UTC ``day``."""
     reason = F.when(F.col("square_id").isNull(), F.lit("null square_id")).when(
@@ -74,7 +80,7 @@ def ingest_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted activity rows stored by UTC day; rows without cell or time quarantined."""
     out = output_dir(spark, "ingest_activity")
     write_activity_ingest(classify_activity(read_table(spark, data_dir, "activity")), out)
-    return spark.read.parquet(f"{out}/accepted").select(*ACTIVITY.fieldNames(), "day")
+    return spark.read.schema(STORED_ACTIVITY).parquet(f"{out}/accepted")
 
 
 def merge_distinct(rows: DataFrame, record: list[str]) -> DataFrame:
@@ -96,7 +102,7 @@ def activity_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "activity_merged")
     merged = merged.withColumn("day", TM.utc_date(F.col("time_interval")))
     merged.hint("rebalance", "day").write.partitionBy("day").parquet(path)
-    return spark.read.parquet(path).select(*ACTIVITY.fieldNames())
+    return spark.read.schema(STORED_ACTIVITY).parquet(path).select(*ACTIVITY.fieldNames())
 
 
 def readings_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gridpulse.config import DEFAULT
 from gridpulse.functions import time as TM
@@ -254,76 +251,17 @@ def activity_pollution_correlation(spark: SparkSession, data_dir: str) -> DataFr
     return agg.select("zone", "cells", F.when(ok, F.col("_r")).alias("correlation"))
 
 
-NEAREST_SCHEMA = T.StructType(
-    [
-        T.StructField("cell_id", T.LongType()),
-        T.StructField("sensor_id", T.LongType()),
-        T.StructField("distance_m", T.DoubleType()),
-    ]
-)
-
-
-def _nearest_in_chunk(sensors: pd.DataFrame):
-    sid = sensors["sensor_id"].to_numpy(dtype="int64")
-    lat = sensors["sensor_lat"].to_numpy(dtype="float64")
-    lon = sensors["sensor_long"].to_numpy(dtype="float64")
-
-    def run(batches):
-        for b in batches:
-            if len(b) == 0:
-                continue
-            xc = b["x_center"].to_numpy()[:, None]
-            yc = b["y_center"].to_numpy()[:, None]
-            cx = b["coeff_x"].to_numpy()[:, None]
-            cy = b["coeff_y"].to_numpy()[:, None]
-            dx = (xc - lat[None, :]) * cx
-            dy = (yc - lon[None, :]) * cy
-            d2 = dx * dx + dy * dy
-            k = np.argmin(d2, axis=1)  # sensors are sorted by id: ties go to the smaller id
-            yield pd.DataFrame(
-                {"cell_id": b["cell_id"].to_numpy(), "sensor_id": sid[k], "distance_m": np.sqrt(d2[np.arange(len(b)), k])}
-            )
-
-    return run
-
-
-def nearest_sensor(spark: SparkSession, data_dir: str, chunk: int = 2000, cfg=DEFAULT) -> DataFrame:
+def nearest_sensor(spark: SparkSession, data_dir: str, start_m: float = 500.0, cfg=DEFAULT) -> DataFrame:
     """For every grid cell, the nearest usable sensor and its distance in metres.
 
-    Cells stay partitioned; the sensor registry is shipped to the tasks in
-    chunks of at most ``chunk`` positions (a proven bound per task), each
-    chunk giving every cell its best candidate, and a final aggregation keeps
-    the best per cell. Distances are computed with vectorised numpy per batch.
+    The search widens from ``start_m`` metres for the cells that have found no
+    sensor yet.
     """
     t = _inputs(spark, data_dir)
-    geo = GR.cell_geometry(t["grid"], cfg).where(
-        F.col("x_center").isNotNull() & F.col("y_center").isNotNull() & F.col("coeff_x").isNotNull() & F.col("coeff_y").isNotNull()
-    ).select("cell_id", "x_center", "y_center", "coeff_x", "coeff_y")
-    sensors = (
-        S.usable_lines(t["legend"], cfg)
-        .where(F.col("sensor_lat").isNotNull() & F.col("sensor_long").isNotNull())
-        .select("sensor_id", "sensor_lat", "sensor_long")
-        .distinct()
-    )
-    n = sensors.count()
-    if n == 0:
-        return spark.createDataFrame([], NEAREST_SCHEMA)
-    # Split the registry into hash chunks of about ``chunk / 2`` positions.
-    n_chunks = max(1, -(-2 * n // chunk))
-    ranked = sensors.withColumn("_chunk", F.pmod(F.xxhash64("sensor_id"), F.lit(n_chunks)).cast("int"))
-    chunks = range(n_chunks)
-    parts = []
-    for c in chunks:
-        pdf = ranked.where(F.col("_chunk") == c).drop("_chunk").orderBy("sensor_id").toPandas()
-        parts.append(geo.mapInPandas(_nearest_in_chunk(pdf), NEAREST_SCHEMA))
-    best = parts[0]
-    for p in parts[1:]:
-        best = best.unionByName(p)
-    if len(parts) == 1:
-        return best
-    return best.groupBy("cell_id").agg(F.min(F.struct("distance_m", "sensor_id")).alias("b")).select(
-        "cell_id", F.col("b.sensor_id").alias("sensor_id"), F.col("b.distance_m").alias("distance_m")
-    )
+    geo = GR.cell_geometry(t["grid"], cfg).select("cell_id", "x_center", "y_center", "coeff_x", "coeff_y").dropna()
+    sensors = S.usable_lines(t["legend"], cfg).select("sensor_id", "sensor_lat", "sensor_long").dropna().distinct()
+    best = SP.nearest_pairs(geo, sensors, start_m).groupBy("cell_id").agg(F.min(F.struct("d2", "sensor_id")).alias("b"))
+    return best.select("cell_id", F.col("b.sensor_id").alias("sensor_id"), F.sqrt("b.d2").alias("distance_m"))
 
 
 def _boxes_of(cells: DataFrame) -> DataFrame:

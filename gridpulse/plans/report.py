@@ -20,7 +20,7 @@ from gridpulse.session import output_dir, work_dir
 from gridpulse.sources import read_table
 from gridpulse.sources.schemas import REPORT
 from gridpulse.sources.sinks import read_csv_plain, write_csv_plain, write_overwrite
-from gridpulse.sources.stages import is_complete, path_exists
+from gridpulse.sources.stages import file_versions, is_complete, path_exists
 
 
 from gridpulse.plans.grid import GRID_CELLS_SQL
@@ -226,7 +226,7 @@ class ZonePollutionJob:
         if self.cfg.literal:
             stats = Z.band_stats(act, self.cfg)
             write_overwrite(stats, f"{self.stage_dir}/band_stats", partition_by="band")
-            stats = self.spark.read.parquet(f"{self.stage_dir}/band_stats")
+            stats = self.spark.read.schema(Z.BAND_STATS).parquet(f"{self.stage_dir}/band_stats")
             zones = Z.literal_zones_with_stats(act, stats, self.cfg)
         else:
             cells_path = f"{self.stage_dir}/cell_activity"
@@ -260,7 +260,7 @@ class ZonePollutionJob:
         return self.spark.read.parquet(f"{self.out}/report")
 
     def _publish(self, report: DataFrame) -> None:
-        stats = self.spark.read.parquet(f"{self.stage_dir}/band_stats").select(*Z.BAND_STATS_COLUMNS)
+        stats = self.spark.read.schema(Z.BAND_STATS).parquet(f"{self.stage_dir}/band_stats")
         write_overwrite(stats, f"{self.out}/band_stats", partition_by="band")
         write_overwrite(report, f"{self.out}/report")
         write_overwrite(R.top_polluted(report, self.cfg.top_k), f"{self.out}/top_polluted")
@@ -269,8 +269,11 @@ class ZonePollutionJob:
 
 
 def input_fingerprint(tables: dict[str, DataFrame], cfg: JobConfig) -> str:
-    """Stable id of the inputs (file lists) and the rules, naming stage folders."""
-    files = {name: sorted(df.inputFiles()) for name, df in sorted(tables.items())}
+    """Stable id of the inputs and the rules, naming stage folders.
+
+    A file that is replaced at its place changes it by length or time.
+    """
+    files = {name: file_versions(df.sparkSession, list(df.inputFiles())) for name, df in sorted(tables.items())}
     blob = json.dumps({"files": files, "cfg": repr(cfg)}, sort_keys=True)
     return hashlib.sha256(blob.encode()).hexdigest()[:16]
 
@@ -286,7 +289,7 @@ def run_zone_pollution_report(
 ) -> DataFrame | None:
     tables = {n: read_table(spark, data_dir, n) for n in ("activity", "readings", "legend", "grid")}
     name = "zone_pollution_report" + ("_literal" if cfg.literal else "")
-    out = out_dir or output_dir(spark, name)
+    out = out_dir or output_dir(spark, name + ("_resumed" if resume else ""))
     if stage_dir is None:
         stage_dir = (
             f"{work_dir(spark)}/stages/{name}-{input_fingerprint(tables, cfg)}" if resume else f"{out}/_stages"

@@ -222,6 +222,10 @@ def city_pollution_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Columns of stored readings; named on reading, as a table without rows has no file.
+ACCEPTED_READINGS = "sensor_id long, reading_time timestamp, time_instant string, measurement double, source_file string"
+
+
 def ingest_readings_frame(readings: DataFrame, legend: DataFrame) -> DataFrame:
     return S.classify_readings(readings, legend)
 
@@ -231,8 +235,7 @@ def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = S.classify_readings(_readings(spark, data_dir), _legend(spark, data_dir))
     out = output_dir(spark, "ingest_readings")
     write_readings_ingest(classified, out)
-    acc = spark.read.parquet(f"{out}/accepted")
-    return acc.select("sensor_id", "reading_time", "time_instant", "measurement", "source_file")
+    return spark.read.schema(ACCEPTED_READINGS).parquet(f"{out}/accepted").drop("day")
 
 
 def write_readings_ingest(classified: DataFrame, out: str, mode: str = "overwrite") -> None:

@@ -1,12 +1,11 @@
-"""Session helpers: the shared work folder and size-checked broadcasts."""
+"""The shared work folder of a session."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -39,16 +38,3 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def output_dir(spark: SparkSession, job: str) -> str:
     """Stable folder for a job's side outputs; reruns replace what is there."""
     return f"{work_dir(spark)}/outputs/{job}"
-
-
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (runs one small job)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only when the row count is proven under the bound.
-
-    Above it the frame is returned as is and Spark plans a shuffle join.
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df

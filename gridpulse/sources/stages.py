@@ -24,6 +24,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def file_versions(spark: SparkSession, files: list[str]) -> list[tuple[str, int, int]]:
+    """Name, length and modification time of each file; folders are listed once."""
+    fs_path = [_fs_and_path(spark, folder) for folder in sorted({f.rpartition("/")[0] for f in files})]
+    wanted = {f.rpartition(":")[2].lstrip("/") for f in files}
+    found = []
+    for fs, path, _ in fs_path:
+        for status in fs.listStatus(path):
+            name = status.getPath().toUri().toString()
+            if name.rpartition(":")[2].lstrip("/") in wanted:
+                found.append((name, status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     fs, p, jvm = _fs_and_path(spark, path)
     return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))

@@ -24,9 +24,9 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: str | No
     return w
 
 
-def ingest_activity_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None) -> DataFrame:
+def ingest_activity_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None, files_per_batch: int = 1) -> DataFrame:
     """Accepted activity rows appended by UTC day; rejected rows quarantined with a reason."""
-    classified = classify_activity(activity_stream(spark, landing))
+    classified = classify_activity(activity_stream(spark, landing, files_per_batch))
     accepted = classified.where(F.col("reason").isNull()).drop("reason")
     rejected = classified.where(F.col("reason").isNotNull()).drop("day")
     run(
@@ -44,13 +44,13 @@ def ingest_readings_stream(
     out: str,
     checkpoint: str,
     available_now: bool = True,
-    state_partitions: int | None = None,
+    state_partitions: int | None = None, files_per_batch: int = 1,
 ) -> DataFrame:
     """Readings with parsed times appended by UTC day; unusable rows quarantined.
 
     The registry is a static table joined to every micro-batch.
     """
-    classified = S.classify_readings(readings_stream(spark, landing), legend)
+    classified = S.classify_readings(readings_stream(spark, landing, files_per_batch), legend)
     accepted = classified.where(F.col("reason").isNull()).select(
         "sensor_id", "reading_time", "time_instant", "measurement", "source_file",
         TM.utc_date_of(F.col("reading_time")).alias("day"),
@@ -64,21 +64,21 @@ def ingest_readings_stream(
     return spark.read.parquet(f"{out}/accepted").select("sensor_id", "reading_time", "time_instant", "measurement", "source_file")
 
 
-def merge_activity_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None) -> DataFrame:
+def merge_activity_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None, files_per_batch: int = 1) -> DataFrame:
     """Each distinct activity record stored once, in its UTC day's partition.
 
     Deduplication state holds every record key seen, with no watermark, so a
     redelivery is recognised however late it comes. Deliveries are processed
     in name order, so the first copy kept carries the smallest file name.
     """
-    stream = activity_stream(spark, landing).dropDuplicates(RECORD)
+    stream = activity_stream(spark, landing, files_per_batch).dropDuplicates(RECORD)
     stream = stream.withColumn("day", TM.utc_date(F.col("time_interval")))
     run(_file_sink(stream, out, checkpoint, "day"), available_now, state_partitions)
     return spark.read.parquet(out).select(*ACTIVITY.fieldNames())
 
 
-def dedupe_readings_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None) -> DataFrame:
+def dedupe_readings_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None, files_per_batch: int = 1) -> DataFrame:
     """Each distinct reading stored once, however often it is redelivered."""
-    stream = readings_stream(spark, landing).dropDuplicates(READING)
+    stream = readings_stream(spark, landing, files_per_batch).dropDuplicates(READING)
     run(_file_sink(stream, out, checkpoint), available_now, state_partitions)
     return spark.read.parquet(out).select(*READINGS.fieldNames())

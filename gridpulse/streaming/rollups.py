@@ -44,21 +44,21 @@ def _kept_rows(stream: DataFrame, cfg: JobConfig) -> DataFrame:
     )
 
 
-def band_totals_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, cfg: JobConfig = DEFAULT, available_now: bool = True, state_partitions: int | None = None) -> DataFrame:
+def band_totals_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, cfg: JobConfig = DEFAULT, available_now: bool = True, state_partitions: int | None = None, files_per_batch: int = 1) -> DataFrame:
     """Per cell and band: running activity total and row count."""
-    rows = _kept_rows(activity_stream(spark, landing), cfg)
+    rows = _kept_rows(activity_stream(spark, landing, files_per_batch), cfg)
     agg = rows.groupBy("square_id", "band").agg(F.sum("total").alias("band_total"), F.count(F.lit(1)).alias("rows"))
     run(_complete(agg, checkpoint, _publish(out)), available_now, state_partitions)
     return spark.read.parquet(out)
 
 
-def zone_labels_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, cfg: JobConfig = DEFAULT, available_now: bool = True, state_partitions: int | None = None) -> DataFrame:
+def zone_labels_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, cfg: JobConfig = DEFAULT, available_now: bool = True, state_partitions: int | None = None, files_per_batch: int = 1) -> DataFrame:
     """Zone label of every cell, republished after each delivery.
 
     The state holds one row per cell (band totals and row statistics); each
     batch relabels all cells against the band statistics of all rows so far.
     """
-    rows = _kept_rows(activity_stream(spark, landing), cfg)
+    rows = _kept_rows(activity_stream(spark, landing, files_per_batch), cfg)
     per_cell = rows.groupBy("square_id").agg(
         F.sum(F.when(F.col("band") == TM.WORKING, F.col("total"))).alias("working_total"),
         F.sum(F.when(F.col("band") == TM.LIVING, F.col("total"))).alias("living_total"),
@@ -88,7 +88,7 @@ def cell_pollution_stream(
     checkpoint: str,
     cfg: JobConfig = DEFAULT,
     available_now: bool = True,
-    state_partitions: int | None = None,
+    state_partitions: int | None = None, files_per_batch: int = 1,
 ) -> DataFrame:
     """Per-cell pollution kept current as readings arrive.
 
@@ -96,7 +96,7 @@ def cell_pollution_stream(
     each batch joins those with the static registry and the static zoned
     cells through the bucketed reach join.
     """
-    per_sensor = S.reading_stats_by_sensor(readings_stream(spark, landing), cfg)
+    per_sensor = S.reading_stats_by_sensor(readings_stream(spark, landing, files_per_batch), cfg)
     cols = ["square_id", *R.POLLUTION_COLUMNS]
 
     def report(batch: DataFrame) -> DataFrame:
@@ -111,13 +111,13 @@ def cell_pollution_stream(
     return spark.read.parquet(out)
 
 
-def sliding_hot_cells_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, cfg: JobConfig = DEFAULT, available_now: bool = True, state_partitions: int | None = None) -> DataFrame:
+def sliding_hot_cells_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, cfg: JobConfig = DEFAULT, available_now: bool = True, state_partitions: int | None = None, files_per_batch: int = 1) -> DataFrame:
     """Busiest cell of every one-hour window sliding by ten minutes.
 
     No watermark: windows stay open, so a late row still counts. The top cell
     per window is picked in each published snapshot (ties: smaller id).
     """
-    rows = _kept_rows(activity_stream(spark, landing), cfg).withColumn("ts", F.timestamp_millis(F.col("time_interval")))
+    rows = _kept_rows(activity_stream(spark, landing, files_per_batch), cfg).withColumn("ts", F.timestamp_millis(F.col("time_interval")))
     agg = rows.groupBy(F.window("ts", "1 hour", "10 minutes").alias("w"), "square_id").agg(F.sum("total").alias("total"))
 
     def top(batch: DataFrame) -> DataFrame:
@@ -139,12 +139,12 @@ def hourly_activity_watermark_stream(
     lateness: str = "1 day",
     cfg: JobConfig = DEFAULT,
     available_now: bool = True,
-    state_partitions: int | None = None,
+    state_partitions: int | None = None, files_per_batch: int = 1,
 ) -> DataFrame:
     """Hourly activity per cell, each hour closed once the event-time watermark
     passes its end plus ``lateness``; rows arriving after that are dropped.
     Closed hours are appended to a file sink exactly once."""
-    rows = _kept_rows(activity_stream(spark, landing), cfg).withColumn("ts", F.timestamp_millis(F.col("time_interval")))
+    rows = _kept_rows(activity_stream(spark, landing, files_per_batch), cfg).withColumn("ts", F.timestamp_millis(F.col("time_interval")))
     agg = (
         rows.withWatermark("ts", lateness)
         .groupBy(F.window("ts", "1 hour").alias("w"), "square_id")

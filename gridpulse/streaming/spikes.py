@@ -1,6 +1,6 @@
 """Streaming spike flags: readings far above the same sensor's recent level.
 
-Per sensor, the state keeps an exponentially weighted mean and variance of
+Per sensor and unit, the state keeps an exponentially weighted mean and variance of
 its converted readings (three numbers, whatever the history length). A
 reading is flagged when, after a warm-up, it exceeds the recent mean by
 ``k`` recent standard deviations and by a factor ``ratio`` of the mean.
@@ -76,17 +76,19 @@ def sensor_spikes_stream(
     warmup: int = 8,
     available_now: bool = True,
     state_partitions: int | None = None,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Flagged spikes appended to a file sink as readings stream in."""
-    lines = S.usable_lines(legend, cfg).select("sensor_id", "uom", "time_instant_format")
-    rows = readings_stream(spark, landing).join(lines, "sensor_id")
+    lines = S.usable_lines(legend, cfg).select("sensor_id", "uom", "time_instant_format").distinct()
+    rows = readings_stream(spark, landing, files_per_batch).join(lines, "sensor_id")
     rows = rows.select(
         "sensor_id",
+        "uom",
         TP.parse_reading_time(F.col("time_instant"), F.col("time_instant_format")).alias("reading_time"),
         U.convert(F.col("measurement"), F.col("uom"), cfg).alias("value"),
         "source_file",
     ).where(F.col("reading_time").isNotNull() & F.col("value").isNotNull())
-    flagged = rows.groupBy("sensor_id").applyInPandasWithState(
+    flagged = rows.groupBy("sensor_id", "uom").applyInPandasWithState(
         _detector(alpha, k, ratio, warmup), SPIKES, STATE, "append", GroupStateTimeout.NoTimeout
     )
     w = flagged.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).outputMode("append")
