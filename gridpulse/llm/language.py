@@ -32,7 +32,7 @@ ROUNDS = 3
 # Words longer than this many bytes are scored in parts.
 LONGEST_WORD = 32
 # Words times languages worked on together.
-_BLOCK = 80_000
+_BLOCK = 40_000
 # Expected count that every piece has besides what the texts give it.
 _SMOOTHING = 0.05
 _INITIAL = np.uint64(0x5851F42D4C957F2D)

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.llm.tokens import vocabulary_path, word_tokenizer
+from gridpulse.llm.tokens import WordTokenizer, vocabulary_path
 from gridpulse.sources.tables import table_path
 
 CAPACITY = 4096
@@ -129,7 +129,7 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
         return batches(), first + len(cost)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_tokenizer(tokenizer).encode
+        encode = WordTokenizer(tokenizer).encode
         end = np.array([END_OF_DOCUMENT], np.uint32)
         sequence = TaskContext.get().partitionId() << 33
         window, tokens, type_ = [], 0, pa.int64()

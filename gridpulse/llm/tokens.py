@@ -1,8 +1,8 @@
 """Token ids of many texts by a public word-level BPE vocabulary.
 
 The vocabulary drops white space, so a text's ids are the ids of its words
-one after another. Words repeat: each is encoded once per Python worker and
-then looked up, several times faster than encoding whole texts.
+one after another. Words repeat: each is encoded once and then looked up,
+several times faster than encoding whole texts.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ VOCABULARY = "word_bpe_49k.json"
 # Printable characters of ASCII, Latin-1 and Latin Extended-A/B without the
 # soft hyphen; composed forms that lower-case one to one.
 _PLAIN = re.compile("[\x21-\x7e\xa1-\xac\xae-įı-ǃǍ-ǰ]+")
+_PLAIN_LINES = re.compile(f"[\n{_PLAIN.pattern[1:]}")
 # str.split() takes these as white space, the vocabulary does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _SLICE = 1 << 20
@@ -66,7 +67,9 @@ class WordTokenizer:
     def _encode_word(self, word: str) -> Sequence[int]:
         if not _PLAIN.fullmatch(word):
             return self._tokenizer.encode(word, add_special_tokens=False).ids
-        word = word.lower()
+        return self._encode_plain(word.lower())
+
+    def _encode_plain(self, word: str) -> Sequence[int]:
         if word.isalpha():
             return self._part(word)
         if word[:-1].isalpha() and word[-1] in ".,":
@@ -77,9 +80,22 @@ class WordTokenizer:
         ids: list[int] = []
         n, ends = len(self._index), []
         start = int(self._ends[n])
-        for word in words:
-            ids += self._encode_word(word)
-            ends.append(len(ids))
+        lines, known = "\n".join(words), self._parts.get
+        if _PLAIN_LINES.fullmatch(lines):
+            for word in lines.lower().split("\n"):
+                part = known(word)
+                if part is None:
+                    last = word[-1]
+                    if last in ".,":
+                        part = known(word[:-1])
+                        if part is not None:
+                            part += known(last) or self._part(last)
+                ids += self._encode_plain(word) if part is None else part
+                ends.append(len(ids))
+        else:
+            for word in words:
+                ids += self._encode_word(word)
+                ends.append(len(ids))
         while start + len(ids) > len(self._ids):
             self._ids = np.concatenate([self._ids, np.empty_like(self._ids)])
         self._ids[start : start + len(ids)] = ids
@@ -121,16 +137,6 @@ class WordTokenizer:
         return np.concatenate(parts)
 
 
-_loaded: dict[str, WordTokenizer] = {}
-
-
-def word_tokenizer(path: str) -> WordTokenizer:
-    """The worker's tokenizer for ``path``, loaded once."""
-    if path not in _loaded:
-        _loaded[path] = WordTokenizer(path)
-    return _loaded[path]
-
-
 def vocabulary_path(folder: str | None = None, name: str = VOCABULARY) -> str:
     """Path of a vocabulary file; the folder defaults to TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -15,9 +15,9 @@ import pyarrow.compute as pc
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 # Texts worked on together, in bytes; a longer text is worked on alone.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 2 << 20
 # Bytes hashed with one table of powers.
-_SPAN = 1 << 20
+_SPAN = 1 << 19
 
 LETTERS = np.zeros(256, bool)
 LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True

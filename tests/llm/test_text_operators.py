@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gridpulse.llm import language, mixing, packing, toxicity, words
-from gridpulse.llm.tokens import vocabulary_path, word_tokenizer
+from gridpulse.llm.tokens import WordTokenizer, vocabulary_path
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 TEXTS = [
@@ -44,7 +44,7 @@ def test_word_hashes_equal_for_equal_words_only():
 def test_token_ids_are_those_of_the_library():
     plain = Tokenizer.from_file(vocabulary_path())
     plain.encode_special_tokens = True
-    encode = word_tokenizer(vocabulary_path()).encode
+    encode = WordTokenizer(vocabulary_path()).encode
     letters = [chr(c) for c in range(0x21, 0x250)]
     for text in [*filter(None, TEXTS), *letters, *("a" + c + "B" for c in letters)]:
         assert encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids, text
@@ -54,7 +54,7 @@ def test_every_token_is_packed_once(spark):
     texts = TEXTS + ["word " * 9000, "word " * 4095, "tail " * 50] * 2
     docs = frame(spark, texts).withColumn("start", F.lit("a clashing name"))
     pieces = packing.pack(docs.coalesce(1), vocabulary_path()).collect()
-    encode = word_tokenizer(vocabulary_path()).encode
+    encode = WordTokenizer(vocabulary_path()).encode
     for i, text in enumerate(texts):
         own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
         ids = np.concatenate([np.frombuffer(p.ids, "<u4") for p in own])
