@@ -32,6 +32,16 @@ SELECT square_id, ((((time_interval % 86400000) + 86400000) % 86400000) // 36000
 FROM r GROUP BY ALL
 """
 
+UNUSUAL_ACTIVITY_DAYS_SQL = """
+WITH d AS (SELECT square_id, time_interval // 86400000 AS n,
+                  sum(coalesce(sms_in_activity, 0) + coalesce(sms_out_activity, 0) + coalesce(call_in_activity, 0)
+                      + coalesce(call_out_activity, 0) + coalesce(internet_traffic_activity, 0)) AS total
+           FROM activity WHERE square_id IS NOT NULL AND time_interval IS NOT NULL GROUP BY ALL),
+u AS (SELECT square_id, avg(total) AS usual_total, stddev_samp(total) AS deviation, count(*) AS days FROM d GROUP BY ALL)
+SELECT square_id, make_date(1970, 1, 1) + n::INTEGER AS day, total, usual_total, deviation, days
+FROM d JOIN u USING (square_id) WHERE total > usual_total + 3 * deviation
+"""
+
 CELL_DAILY_ACTIVITY_SQL = """
 SELECT square_id, make_date(1970, 1, 1) + ((time_interval - (((time_interval % 86400000) + 86400000) % 86400000)) // 86400000)::INTEGER AS day,
        sum(sms_in_activity) AS sms_in_activity, sum(sms_out_activity) AS sms_out_activity,
@@ -122,6 +132,27 @@ def cell_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Standard deviations above a cell's usual day that make a day unusual.
+UNUSUAL_DEVIATIONS = 3
+
+
+def unusual_activity_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a cell was far busier than it usually is.
+
+    Finds events, incidents and faulty deliveries. A cell is compared with the
+    mean and sample deviation of its own daily totals.
+    """
+    days = cell_daily_activity(spark, data_dir).select("square_id", "day", "total")
+    cell = Window.partitionBy("square_id")
+    compared = days.select(
+        "*",
+        F.avg("total").over(cell).alias("usual_total"),
+        F.stddev_samp("total").over(cell).alias("deviation"),
+        F.count(F.lit(1)).over(cell).alias("days"),
+    )
+    return compared.where(F.col("total") > F.col("usual_total") + UNUSUAL_DEVIATIONS * F.col("deviation"))
+
+
 def cell_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell and foreign-network country code: rows, total and share.
 

@@ -200,6 +200,50 @@ def cell_daily_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+CELL_BAND_POLLUTION_SQL = f"""
+WITH r AS (SELECT *, CASE WHEN hour(reading_time) BETWEEN 9 AND 16 THEN 'working' ELSE 'living' END AS band FROM ({TIMED_REACH_SQL})),
+a AS (SELECT square_id, count(DISTINCT sensor_id) FILTER (WHERE band = 'working') AS ws, count(DISTINCT sensor_id) FILTER (WHERE band = 'living') AS ls,
+             fsum(value) FILTER (WHERE band = 'working') AS wp, fsum(value) FILTER (WHERE band = 'living') AS lp,
+             avg(value) FILTER (WHERE band = 'working') AS wa, avg(value) FILTER (WHERE band = 'living') AS la FROM r GROUP BY ALL)
+SELECT z.square_id, z.square_zone_type, coalesce(ws, 0) AS working_sensors, coalesce(ls, 0) AS living_sensors,
+       wp AS working_pollution, lp AS living_pollution, wa AS working_avg_pollution, la AS living_avg_pollution
+FROM ({ZONES_WITH_GEOMETRY_SQL}) z LEFT JOIN a USING (square_id)
+"""
+
+
+def cell_band_pollution(spark: SparkSession, data_dir: str, cfg=DEFAULT) -> DataFrame:
+    """Per zoned cell, pollution in office hours and in the rest of the day.
+
+    Compares what people breathe at work and at home. Readings are reduced to
+    one row per registry line and band before they meet the cells.
+    """
+    t = _inputs(spark, data_dir)
+    zwg = _zwg(t, "cell_band_pollution")
+    band = TM.band_of(F.unix_millis("reading_time"), cfg.working_start_s, cfg.working_end_s)
+    lines = (
+        S.normalised_readings_timed(t["readings"], t["legend"], cfg).withColumn("band", band)
+        .groupBy("sensor_id", "sensor_lat", "sensor_long", "sensor_radius", "band")
+        .agg(F.count("value").alias("value_rows"), F.sum("value").alias("sum_value"))
+    )
+    pairs = SP.reach_pairs(_cells(zwg).drop("square_zone_type"), lines, widths_for(t["grid"], cfg))
+    columns = {}
+    for name in ("working", "living"):
+        own = F.col("band") == name
+        columns[name] = [
+            F.count_distinct(F.when(own, F.col("sensor_id"))).alias(f"{name}_sensors"),
+            F.sum(F.when(own, F.col("sum_value"))).alias(f"{name}_pollution"),
+            F.sum(F.when(own, F.col("value_rows"))).alias(f"_{name}_rows"),
+        ]
+    per_cell = pairs.groupBy("square_id").agg(*columns["working"], *columns["living"])
+    out = zwg.select("square_id", "square_zone_type").join(per_cell, "square_id", "left")
+    return out.select(
+        "square_id", "square_zone_type",
+        *[F.coalesce(f"{n}_sensors", F.lit(0)).alias(f"{n}_sensors") for n in columns],
+        *[f"{n}_pollution" for n in columns],
+        *[F.when(F.col(f"_{n}_rows") > 0, F.col(f"{n}_pollution") / F.col(f"_{n}_rows")).alias(f"{n}_avg_pollution") for n in columns],
+    )
+
+
 def cell_report_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell report per calendar month: that month's zones and readings."""
     t = _inputs(spark, data_dir)

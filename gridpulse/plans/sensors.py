@@ -247,6 +247,36 @@ def write_readings_ingest(classified: DataFrame, out: str, mode: str = "overwrit
     rejected.write.mode(mode).parquet(f"{out}/quarantine")
 
 
+EARTH_RADIUS_M = 6_371_000.0
+
+SENSOR_DUPLICATE_POSITIONS_SQL = """
+WITH p AS (SELECT sensor_id, sensor_lat AS lat, sensor_long AS long, count(*) AS lines FROM legend
+           WHERE sensor_lat IS NOT NULL AND sensor_long IS NOT NULL GROUP BY ALL)
+SELECT a.sensor_id, a.lat AS lat_1, a.long AS long_1, a.lines AS lines_1, b.lat AS lat_2, b.long AS long_2, b.lines AS lines_2,
+       2 * 6371000.0::DOUBLE * asin(sqrt(sin(radians(b.lat - a.lat) / 2) ** 2
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.long - a.long) / 2) ** 2)) AS distance_m
+FROM p a JOIN p b ON a.sensor_id = b.sensor_id AND (a.lat, a.long) < (b.lat, b.long)
+"""
+
+
+def sensor_duplicate_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors that the registry places at several positions, pair by pair.
+
+    Gives the registry lines at each position and the great-circle distance
+    between them, so that the registry can be fixed.
+    """
+    placed = _legend(spark, data_dir).dropna(subset=["sensor_lat", "sensor_long"])
+    positions = placed.groupBy("sensor_id", "sensor_lat", "sensor_long").agg(F.count(F.lit(1)).alias("lines"))
+    first, second = (positions.toDF("sensor_id", f"lat_{i}", f"long_{i}", f"lines_{i}") for i in (1, 2))
+    pairs = first.join(second, "sensor_id").where(F.struct("lat_1", "long_1") < F.struct("lat_2", "long_2"))
+
+    def half_chord(a: str, b: str):
+        return F.pow(F.sin(F.radians(F.col(b) - F.col(a)) / 2), 2)
+
+    across = half_chord("lat_1", "lat_2") + F.cos(F.radians("lat_1")) * F.cos(F.radians("lat_2")) * half_chord("long_1", "long_2")
+    return pairs.withColumn("distance_m", 2 * EARTH_RADIUS_M * F.asin(F.sqrt(across)))
+
+
 def sensor_reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor: distinct reading times, span and longest silence in hours.
 
