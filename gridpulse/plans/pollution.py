@@ -19,6 +19,7 @@ from gridpulse.plans.report import REACH_SQL, ZONES_WITH_GEOMETRY_SQL, CELL_REPO
 from gridpulse.plans import common
 from gridpulse.plans.grid import CELL_GEOMETRY_SQL, GRID_CELLS_SQL
 from gridpulse.plans.zoning import ZONES_BY_MONTH_SQL, zones_by_month_frame
+from gridpulse.session import fresh_dir
 from gridpulse.sources import read_table
 
 CELL_SENSOR_PAIRS_SQL = f"""
@@ -314,8 +315,11 @@ def _boxes_of(cells: DataFrame) -> DataFrame:
 
 def zone_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected districts of edge-adjacent cells with the same zone type."""
-    t = _inputs(spark, data_dir)
-    zwg = _zwg(t, "zone_districts").where(F.col("square_zone_type").isin("living", "working"))
+    return _districts(spark, _zwg(_inputs(spark, data_dir), "zone_districts"))
+
+
+def _districts(spark: SparkSession, zwg: DataFrame) -> DataFrame:
+    zwg = zwg.where(F.col("square_zone_type").isin("living", "working"))
     boxes = _boxes_of(zwg)
     zone = zwg.select(F.col("square_id").alias("cell_id"), "square_zone_type", "general_square_activity")
     edges = SP.box_edges(boxes)
@@ -337,6 +341,40 @@ def zone_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def district_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per living or working district: its activity, the sensors in reach and their pollution.
+
+    A registry line that reaches several cells of a district counts once there.
+    """
+    t = _inputs(spark, data_dir)
+    base = fresh_dir(spark, "district-report")
+    _zwg(t, "district_report").write.parquet(f"{base}/cells")
+    zwg = spark.read.parquet(f"{base}/cells")
+    _districts(spark, zwg).write.parquet(f"{base}/districts")
+    districts = spark.read.parquet(f"{base}/districts")
+    # Saved with a number each, so that repeated lines stay apart.
+    lines = S.sensor_line_stats(t["readings"], t["legend"]).withColumn("line", F.monotonically_increasing_id())
+    lines.write.parquet(f"{base}/lines")
+    lines = spark.read.parquet(f"{base}/lines")
+
+    cells = _cells(zwg).drop("square_zone_type").join(districts.select("square_id", "district_id"), "square_id")
+    reached = SP.reach_pairs(cells, lines, widths_for(t["grid"], DEFAULT)).select("district_id", "square_id", "line")
+    covered = reached.groupBy("district_id").agg(F.count_distinct("square_id").alias("covered_cells"))
+    once = reached.select("district_id", "line").distinct().join(lines, "line")
+    polluted = once.groupBy("district_id").agg(
+        F.count_distinct("sensor_id").alias("sensor_count"),
+        F.sum("sum_value").alias("pollution"),
+        F.min("min_value").alias("min_pollution"),
+        F.max("max_value").alias("max_pollution"),
+        (F.sum("sum_value") / F.sum(F.when(F.col("value_rows") > 0, F.col("value_rows")))).alias("avg_pollution"),
+    )
+    out = districts.drop("square_id").distinct().join(covered, "district_id", "left").join(polluted, "district_id", "left")
+    return out.select(
+        "district_id", "square_zone_type", "district_cells", F.coalesce("covered_cells", F.lit(0)).alias("covered_cells"), "district_activity",
+        F.coalesce("sensor_count", F.lit(0)).alias("sensor_count"), "pollution", "min_pollution", "max_pollution", "avg_pollution",
+    )
+
+
 def uncovered_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected regions of zoned cells that no sensor reaches."""
     t = _inputs(spark, data_dir)
