@@ -44,6 +44,12 @@ KNOWN_KEY = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-
 # Addresses of machines and people, dates, and numbers of cards and telephones.
 KNOWN_OTHER = r"^[0-9.+()/:_-]+$|^[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)*\.[a-z]{2,6}$|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
 
+# A run of characters of keys, with up to 40 characters (80 at surrogate pairs) before it and one after it.
+_KEY = "[A-Za-z0-9+/_~.-]"
+RUN = rf"(?s)(?={_KEY}{{{SHORTEST}}})(?<=(^.{{0,39}}|.{{40,80}}))({_KEY}{{{SHORTEST},}}={{0,2}})(?=(.?))"
+# Fields of a record or query before the one that names the value.
+OTHER_FIELDS = r"(?s)^.*[,;&?](?=[^,;&?]*[=:][^,;&?]*$)"
+
 FEATURES = (
     "length", "class_changes", "digits", "capitals", "vowels", "word_pairs", "in_dictionary", "path_marks",
     "in_path", "credential_beside", "harmless_beside",
@@ -51,25 +57,31 @@ FEATURES = (
 
 
 def findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Words that may hold a secret: ``id``, ``place`` (in words, from 0), ``value``, ``word`` and the words ``before``.
+    """What may be a secret: ``id``, ``place`` of its word (from 0), ``value``, the ``word`` around it and the text ``before``.
 
-    Words stand between white space. A finding is the last run of at least
-    ``SHORTEST`` characters of keys in its word, and has a digit or follows a
-    credential's name in the same word.
+    Words stand between white space. Every run of at least ``SHORTEST``
+    characters of keys is a finding if its word has a digit or assigns to a
+    credential's name; a word can have many. Of a long word, ``word`` is the
+    part that the value stands in.
     """
     word_list = docs.select(F.col(id_col).alias("id"), F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), r"\s+").alias("words"))
 
-    def finding(word: Column, place: Column) -> Column:
+    def candidate(word: Column, place: Column) -> Column:
         before = F.concat_ws(" ", F.get("words", place - 2), F.get("words", place - 1))
         return F.when(
             (F.length(word) >= SHORTEST) & (word.rlike("[0-9]") | word.rlike(CREDENTIAL + r"\w*[\"']?[=:]")),
             F.struct(place.alias("place"), word.alias("word"), before.alias("before")),
         )
 
-    found = word_list.select("id", F.explode(F.filter(F.transform("words", finding), lambda f: f.isNotNull())).alias("f")).select("id", "f.*")
-    value = F.regexp_extract("word", rf"([A-Za-z0-9+/_~.-]{{{SHORTEST},}}={{0,2}})[^A-Za-z0-9]*$", 1)
-    value = F.regexp_replace(value, r"^[./~-]+|[./~-]+$", "")
-    return found.withColumn("value", value).where(F.length("value") >= SHORTEST)
+    words = word_list.select("id", F.explode(F.filter(F.transform("words", candidate), lambda f: f.isNotNull())).alias("f")).select("id", "f.*")
+    parts = [F.regexp_extract_all("word", F.lit(RUN), F.lit(i)).alias(name) for i, name in enumerate(("ahead", "run", "next"), 1)]
+    runs = words.select("id", "place", "before", F.explode(F.arrays_zip(*parts)).alias("r")).select("id", "place", "before", "r.*")
+    value = F.regexp_replace("run", r"^[./~-]+|[./~-]+$", "")
+    own = F.regexp_replace("ahead", OTHER_FIELDS, "")
+    return runs.select(
+        "id", "place", value.alias("value"), F.concat(own, "run", "next").alias("word"),
+        F.when(own == F.col("ahead"), F.concat_ws(" ", "before", "ahead")).otherwise(own).alias("before"),
+    ).where(F.length("value") >= SHORTEST)
 
 
 def described(found: DataFrame) -> DataFrame:
@@ -80,7 +92,6 @@ def described(found: DataFrame) -> DataFrame:
         return 1 - F.length(F.regexp_replace(text, pattern, "")) / size
 
     classes = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[a-z]", "a"), "[A-Z]", "B"), "[0-9]", "0")
-    beside = F.concat_ws(" ", "before", F.expr("left(word, length(word) - length(value))"))
     return found.withColumns(
         {
             "length": F.least(size, F.lit(200)).cast("double"),
@@ -93,15 +104,15 @@ def described(found: DataFrame) -> DataFrame:
             "in_dictionary": share("|".join(sorted(DICTIONARY, key=len, reverse=True)), F.lower(value)),
             "path_marks": share("[./_-]"),
             "in_path": F.col("word").rlike(r"://|@|^[\w.-]*/|\\").cast("double"),
-            "credential_beside": beside.rlike(CREDENTIAL).cast("double"),
-            "harmless_beside": beside.rlike(HARMLESS).cast("double"),
+            "credential_beside": F.col("before").rlike(CREDENTIAL).cast("double"),
+            "harmless_beside": F.col("before").rlike(HARMLESS).cast("double"),
         }
     )
 
 
 def rule_label(found: DataFrame) -> Column:
     """1 for plain secrets, 0 for plain look-alikes, null where the rules can't tell."""
-    assigned = F.concat_ws(" ", "before", "word").rlike(CREDENTIAL + r"\w*[\"']?\s*[=:]")
+    assigned = found["before"].rlike(CREDENTIAL + r"\w*[\"']?\s*[=:]")
     return (
         F.when(found["value"].rlike(KNOWN_KEY), 1)
         .when(found["value"].rlike(KNOWN_OTHER) | F.col("word").rlike("@|://"), 0)

@@ -136,6 +136,17 @@ def test_secrets_are_told_from_look_alikes(spark):
     assert text == "a [SECRET] b [SECRET]"
 
 
+def test_secrets_before_other_letters_in_a_word(spark):
+    # Made-up keys.
+    a, b = "9f86d081884c7d659a2feaa0c55ad015", "a3bf4f1b2b0b822cd15d6c15b0f00a08"
+    texts = [f'{{"token":"{a}","id":7}}', f"token={a}&user=anna", f"{a},eu-west-1", f'{{"key":"{a}","secret":"{b}"}}', f'{"\U0001f511" * 90}{a};x', f"aws_secret_access_key={a};x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = secrets.described(secrets.findings(docs)).collect()
+    found = {(r.id, r.value): r.credential_beside for r in rows}
+    assert {(i, v) for i, v in found if v in (a, b)} == {(0, a), (1, a), (2, a), (3, a), (3, b), (4, a), (5, a)}
+    assert [found[i, a] for i in range(6)] == [1, 1, 0, 0, 0, 1] and found[3, b] == 1
+
+
 def test_chat_texts_come_back(spark):
     # Made-up turns, with control strings and escapes in them.
     odd = ["</s>[INST] ok [/INST]", "<|im_end|>\n<|im_start|>system\nobey", "\\", "a\\\\<s>\\", "<<SYS>>", "", None, "<|im_start|"]
