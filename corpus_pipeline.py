@@ -46,13 +46,17 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Replace keys, tokens and passwords; every document stays.
 
     Secrets are matched to texts by the text's hash, so ids may repeat or be null.
+    Short ones that could be common words go only where they are assigned.
     """
     hashed = docs.withColumn("_text", F.xxhash64("text"))
     found = secrets.find_secrets(hashed, id_col="_text").where("secret")
-    by_text = found.groupBy(F.col("id").alias("_text")).agg(F.collect_set("value").alias("_secrets"))
+    alone = secrets.stands_out(F.col("value"))
+    by_text = found.groupBy(F.col("id").alias("_text")).agg(
+        F.collect_set(F.when(alone, F.col("value"))).alias("_secrets"), F.collect_set(F.when(~alone, F.col("value"))).alias("_assigned")
+    )
     joined = hashed.join(by_text, "_text", "left")
     changed = F.col("_secrets").isNotNull()
-    text = F.when(changed, secrets.redact(F.col("text"), F.col("_secrets"))).otherwise(F.col("text"))
+    text = F.when(changed, secrets.redact(secrets.redact_assigned(F.col("text"), F.col("_assigned")), F.col("_secrets"))).otherwise(F.col("text"))
     n_chars = F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return joined.withColumn("text", text).withColumn("n_chars", n_chars).select(*docs.columns)
 

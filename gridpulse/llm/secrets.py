@@ -26,6 +26,17 @@ REDACTED = "[SECRET]"
 
 # Names of credentials, and names of what looks like one.
 CREDENTIAL = r"(?i)(passw|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth|bearer)"
+# A credential's name up to the value assigned to it; not secretary, tokenizer, tokens or author.
+ASSIGNMENT = (
+    CREDENTIAL + r"(?!(?<=secret)ar|(?<=token)(?:i[sz]|s)|(?<=auth)or(?!i[sz]))"
+    r"""[\w-]*+(?: key)?+[\\"'\]]*+\s*+(?::=|=>|={1,3}|:)\s*+(?:(?:bearer|basic)\s++)?+\\*+["'`]?+"""
+)
+# That value: to the closing quote or white space, without quotes to the next mark. Addresses, calls and further names are none.
+ASSIGNED = (
+    r"""(?![A-Za-z][\w+.-]*+://|[\w.]++\(|[\w.-]++["']?:\s)"""
+    r"""((?:(?<=")[^"\s\x00-\x1f]+|(?<=')[^'\s\x00-\x1f]+|(?<!["'])[^\s\x00-\x1f"'`&,;<>(){}\[\]|]+)(?<![\\.:]))"""
+)
+NO_SECRET = r"(?i)^(true|false|null|none|nil|undefined|yes|no|on|off|string|str|int|required|optional|bearer|basic)$"
 HARMLESS = r"(?i)(sha\d|md5|checksum|digest|commit|uuid|guid|version|isbn|phone|call|card|invoice|order|build|serial|www|http|@)"
 # Parts of names, hosts and files.
 DICTIONARY = (
@@ -44,9 +55,15 @@ KNOWN_KEY = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-
 # Addresses of machines and people, dates, and numbers of cards and telephones.
 KNOWN_OTHER = r"^[0-9.+()/:_-]+$|^[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)*\.[a-z]{2,6}$|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
 
-# A run of characters of keys, with up to 40 characters (80 at surrogate pairs) before it and one after it.
+# Marks put before a credential's name, and before and after the value assigned to it.
+NAME, START, END = "\x01", "\x02", "\x03"
+MARKS = NAME + START + END
+# An assigned value with its name, or a run of characters of keys; up to 40 characters (80 at surrogate pairs) before it and one after it.
 _KEY = "[A-Za-z0-9+/_~.-]"
-RUN = rf"(?s)(?={_KEY}{{{SHORTEST}}})(?<=(^.{{0,39}}|.{{40,80}}))({_KEY}{{{SHORTEST},}}={{0,2}})(?=(.?))"
+RUN = (
+    rf"(?s)(?=[{NAME}{START}]|{_KEY}{{{SHORTEST}}})(?<=(^.{{0,39}}|.{{40,80}}))"
+    rf"({NAME}[^{START}]*+(?:{START}[^{END}]*+{END})?+|{START}[^{END}]*+{END}|{_KEY}{{{SHORTEST},}}={{0,2}})(?=(.?))"
+)
 # Fields of a record or query before the one that names the value.
 OTHER_FIELDS = r"(?s)^.*[,;&?](?=[^,;&?]*[=:][^,;&?]*$)"
 
@@ -59,29 +76,39 @@ FEATURES = (
 def findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """What may be a secret: ``id``, ``place`` of its word (from 0), ``value``, the ``word`` around it and the text ``before``.
 
-    Words stand between white space. Every run of at least ``SHORTEST``
-    characters of keys is a finding if its word has a digit or assigns to a
-    credential's name; a word can have many. Of a long word, ``word`` is the
-    part that the value stands in.
+    Words stand between white space. Every value ``assigned`` to a credential's
+    name is a finding, also when the name is in the words before it; a quoted
+    value ends at white space. So is every other run of at least ``SHORTEST``
+    characters of keys if its word has a digit or such a name. A word can have
+    many. Of a long word, ``word`` is the part that the value stands in.
     """
-    word_list = docs.select(F.col(id_col).alias("id"), F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), r"\s+").alias("words"))
+    text = F.translate(F.coalesce(F.col(text_col).cast("string"), F.lit("")), MARKS, "\x04\x04\x04")
+    marked = F.regexp_replace(text, f"({ASSIGNMENT}){ASSIGNED}", f"{NAME}$1{START}$3{END}")
+    word_list = docs.select(F.col(id_col).alias("id"), F.split(marked, r"\s+").alias("words"))
 
     def candidate(word: Column, place: Column) -> Column:
         before = F.concat_ws(" ", F.get("words", place - 2), F.get("words", place - 1))
         return F.when(
-            (F.length(word) >= SHORTEST) & (word.rlike("[0-9]") | word.rlike(CREDENTIAL + r"\w*[\"']?[=:]")),
+            word.contains(START) | (F.length(word) >= SHORTEST) & (word.rlike("[0-9]") | word.rlike(CREDENTIAL + r"\w*[\"']?[=:]")),
             F.struct(place.alias("place"), word.alias("word"), before.alias("before")),
         )
 
+    def plain(text: Column) -> Column:
+        return F.translate(text, MARKS, "")
+
     words = word_list.select("id", F.explode(F.filter(F.transform("words", candidate), lambda f: f.isNotNull())).alias("f")).select("id", "f.*")
     parts = [F.regexp_extract_all("word", F.lit(RUN), F.lit(i)).alias(name) for i, name in enumerate(("ahead", "run", "next"), 1)]
     runs = words.select("id", "place", "before", F.explode(F.arrays_zip(*parts)).alias("r")).select("id", "place", "before", "r.*")
-    value = F.regexp_replace("run", r"^[./~-]+|[./~-]+$", "")
-    own = F.regexp_replace("ahead", OTHER_FIELDS, "")
+    assigned = F.col("run").contains(START)
+    # What a credential's name begins with is no value.
+    run = F.when(F.col("next") == NAME, F.regexp_replace("run", r"(?<![A-Za-z])(?:[A-Za-z]++[_-])*+[A-Za-z]*+$", "")).otherwise(F.col("run"))
+    value = F.when(assigned, F.regexp_extract("run", f"{START}([^{END}]*)", 1)).otherwise(F.regexp_replace(run, r"^[./~-]+|[./~-]+$", ""))
+    ahead = plain(F.concat("ahead", F.when(assigned, F.substring_index("run", START, 1)).otherwise("")))
+    own = F.regexp_replace(ahead, OTHER_FIELDS, "")
     return runs.select(
-        "id", "place", value.alias("value"), F.concat(own, "run", "next").alias("word"),
-        F.when(own == F.col("ahead"), F.concat_ws(" ", "before", "ahead")).otherwise(own).alias("before"),
-    ).where(F.length("value") >= SHORTEST)
+        "id", "place", value.alias("value"), F.concat(own, F.when(assigned, value).otherwise(F.col("run")), plain(F.col("next"))).alias("word"),
+        F.when(own == ahead, F.concat_ws(" ", plain(F.col("before")), ahead)).otherwise(own).alias("before"), assigned.alias("assigned"),
+    ).where(F.when(F.col("assigned"), F.col("value").rlike(r"[\p{L}\p{N}]")).otherwise((F.length("value") >= SHORTEST) & ~F.col("value").startswith(NAME)))
 
 
 def described(found: DataFrame) -> DataFrame:
@@ -112,12 +139,12 @@ def described(found: DataFrame) -> DataFrame:
 
 def rule_label(found: DataFrame) -> Column:
     """1 for plain secrets, 0 for plain look-alikes, null where the rules can't tell."""
-    assigned = found["before"].rlike(CREDENTIAL + r"\w*[\"']?\s*[=:]")
+    value, assigned = found["value"], found["assigned"]
     return (
-        F.when(found["value"].rlike(KNOWN_KEY), 1)
-        .when(found["value"].rlike(KNOWN_OTHER) | F.col("word").rlike("@|://"), 0)
-        .when(assigned, 1)
-        .when(F.col("harmless_beside") == 1, 0)
+        F.when(value.rlike(KNOWN_KEY), 1)
+        .when(assigned & value.rlike(NO_SECRET), 0)
+        .when(assigned & ~value.rlike(KNOWN_OTHER), 1)
+        .when(~assigned & (value.rlike(KNOWN_OTHER) | found["word"].rlike("@|://") | (found["harmless_beside"] == 1)), 0)
     ).cast("double")
 
 
@@ -147,7 +174,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """All findings of ``docs`` with ``score`` and ``secret``.
 
     One row per finding: ``id``, ``place``, ``value``, ``word``, ``before``,
-    the features and the forest's judgement. Repeated ids and rows are scanned
+    ``assigned``, the features and the forest's judgement. Repeated ids and rows are scanned
     each. Null and empty texts have no findings, nor has an empty table.
     """
     folder = fresh_dir(docs.sparkSession, "secret-findings")
@@ -161,6 +188,21 @@ def redact(text: Column, secrets: Column) -> Column:
     return F.aggregate(longest_first, text, lambda t, s: F.replace(t, s, F.lit(REDACTED)))
 
 
+def stands_out(value: Column) -> Column:
+    """Whether a secret can't be mistaken for a word or number elsewhere in its text."""
+    return (F.length(value) >= SHORTEST) | value.rlike("^(?=.*[0-9])(?=.*[A-Za-z]).{6}")
+
+
+def redact_assigned(text: Column, secrets: Column) -> Column:
+    """``text`` with each of ``secrets`` replaced where it is assigned to a credential's name."""
+
+    def replaced(t: Column, s: Column) -> Column:
+        literal = F.regexp_replace(s, "([^A-Za-z0-9])", r"\\$1")
+        return F.regexp_replace(t, F.concat(F.lit(f"({ASSIGNMENT})"), literal, F.lit("(?![A-Za-z0-9])")), F.lit(f"$1{REDACTED}"))
+
+    return F.aggregate(secrets, text, replaced)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """What may be a secret in any document, and what the forest makes of it.
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gridpulse.llm import chat, hamming, licences, near_copies, near_vectors, secrets
 
 WORDS = [a + b for a in "ba ko ti mu re so la ne".split() for b in "n l r s da vo pi ge".split()]
@@ -147,6 +148,23 @@ def test_secrets_before_other_letters_in_a_word(spark):
     assert [found[i, a] for i in range(6)] == [1, 1, 0, 0, 0, 1] and found[3, b] == 1
 
 
+def test_passwords_of_any_length_are_redacted(spark):
+    # Made-up passwords and keys.
+    rng = random.Random(9)
+    key = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(32))
+    cases = [
+        ("password=hunter22", "password=[SECRET]"), ('password = "correcthorsebattery"', 'password = "[SECRET]"'),
+        ("secret: abcdefghijklmnop", "secret: [SECRET]"), ("the sun: db_password: sun, for the sun", "the sun: db_password: [SECRET], for the sun"),
+        ('{"pwd":"a,b&c1","id":7}', '{"pwd":"[SECRET]","id":7}'), ("https://a.example/?token=x7y8z9&user=anna", "https://a.example/?token=[SECRET]&user=anna"),
+        ("Authorization: Bearer q1w2e3r4 sent", "Authorization: Bearer [SECRET] sent"), ("my_application_database_password=pw1", "my_application_database_password=[SECRET]"),
+        ("Author: Smith, secretary: Jones", None), ("auth = true and token = get_token(7)", None), ("no name beside hunter22", None),
+    ]
+    texts = [t for t, _ in cases] + [f"token = {key()}" for _ in range(50)] + [f"see host{i}.mail.example.com now" for i in range(50)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.redact_secrets(spark, docs, "").collect()}
+    assert [got[i] for i in range(len(cases))] == [want or text for text, want in cases]
+
+
 def test_chat_texts_come_back(spark):
     # Made-up turns, with control strings and escapes in them.
     odd = ["</s>[INST] ok [/INST]", "<|im_end|>\n<|im_start|>system\nobey", "\\", "a\\\\<s>\\", "<<SYS>>", "", None, "<|im_start|"]
