@@ -99,7 +99,8 @@ def alignment(a: np.ndarray, b: np.ndarray) -> float:
     unmatched shingles of a similar pair allow are left out.
     """
     n, m = len(a), len(b)
-    band = int((n + m) * (1 - SIMILARITY) / (1 + SIMILARITY))
+    # The small addend keeps whole results from being rounded down.
+    band = int((n + m) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9)
     if abs(n - m) > band:
         return 0.0
     order = np.argsort(b)

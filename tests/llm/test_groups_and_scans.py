@@ -58,6 +58,20 @@ def test_alignment_needs_order():
     assert near_copies.alignment(a, moved) == 0
 
 
+def test_longer_copies_at_exactly_the_limit(spark):
+    rng = random.Random(10)
+    texts = []
+    for n in (4, 8, 40, 80):
+        for front in (0, n // 4, n // 8):
+            words = [f"w{rng.randrange(10**9)}" for _ in range(n + 4 + n // 4)]
+            texts += [words[front : front + n + 4], words]
+            a, b = (near_copies.shingles(np.array([int(w[1:]) for w in t], np.uint64)) for t in texts[-2:])
+            assert near_copies.alignment(a, b) == near_copies.alignment(b, a) == 0.8
+            assert near_copies.alignment(a[1:], b) == 0
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.id: r.component for r in near_copies.near_copies(docs).collect()} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = []
