@@ -37,8 +37,8 @@ SIMILARITY = 0.8
 # At 0.8, two texts share none of 12 sketches of 3 shingles once in 5,000 pairs.
 SKETCHES, IN_SKETCH = 12, 3
 # Hashes kept as one bit each. Two texts of similarity s differ in (1 - s) / 2
-# of them; up to 122 of 1024 are let through, two deviations over the mean at 0.8.
-BITS, MOST_DIFFERENT = 1024, 122
+# of them; up to 141 of 1024 are let through, four deviations over the mean at 0.8.
+BITS, MOST_DIFFERENT = 1024, 141
 # Shorter texts have no near copies but exact ones: one shingle is over a fifth.
 FEWEST_SHINGLES = 4
 
@@ -87,8 +87,9 @@ def sketch_bits(found: np.ndarray) -> np.ndarray:
     least = np.full(BITS, 0xFFFFFFFF, np.uint32)
     for i in range(0, len(short), 256):
         np.minimum(least, (short[i : i + 256, None] * _BIT_FACTORS).min(axis=0), out=least)
-    # The lowest bit of a product of odd factors is that of the shingle's hash.
-    return np.packbits((least & np.uint32(1)).astype(np.uint8)).view(np.int64)
+    # Mixed with the hash's number: else a shingle that is least in many hashes gives all of them related bits.
+    drawn = mixed(least.astype(np.uint64) << np.uint64(32) | np.arange(BITS, dtype=np.uint64))
+    return np.packbits((drawn & np.uint64(1)).astype(np.uint8)).view(np.int64)
 
 
 def alignment(a: np.ndarray, b: np.ndarray) -> float:

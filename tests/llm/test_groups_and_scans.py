@@ -72,6 +72,15 @@ def test_longer_copies_at_exactly_the_limit(spark):
     assert {r.id: r.component for r in near_copies.near_copies(docs).collect()} == {i: i - i % 2 for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("both, one, two", [(4, 0, 1), (8, 1, 1), (16, 2, 2), (80, 10, 10)])
+def test_bits_let_similar_texts_through(both, one, two):
+    rng = np.random.default_rng(11)
+    for _ in range(300):
+        found = rng.integers(0, 1 << 64, both + one + two, np.uint64)
+        a, b = near_copies.sketch_bits(found[: both + one]), near_copies.sketch_bits(np.r_[found[:both], found[both + one :]])
+        assert sum((x ^ y).bit_count() for x, y in zip(a.view(np.uint64).tolist(), b.view(np.uint64).tolist())) <= near_copies.MOST_DIFFERENT
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = []
