@@ -32,14 +32,18 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep the row with the smallest id of each group of near copies.
 
-    Rows that repeat an id are one document. Rows without an id all stay.
+    Each row is a document of its own, also if its id is repeated or null.
     """
-    copies = near_copies.near_copies(docs).where("id != component").select(F.col("id").alias("doc_id"))
-    left = docs.join(copies, "doc_id", "left_anti")
-    nameless = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return left.withColumn("_row", nameless).dropDuplicates(["doc_id", "_row"]).select(*docs.columns)
+    folder = fresh_dir(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    # Saved, so that every read finds the same numbers.
+    numbered = spark.read.parquet(folder)
+    groups = near_copies.near_copies(numbered, id_col="_row").withColumnRenamed("id", "_row").join(numbered.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row"))["_row"]
+    kept = groups.groupBy("component").agg(first.alias("_row")).select("_row")
+    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -58,6 +58,14 @@ def test_alignment_needs_order():
     assert near_copies.alignment(a, moved) == 0
 
 
+def test_rows_with_repeated_or_null_ids_are_compared_each(spark):
+    a, b, c, d = (" ".join(random.Random(i).choices(WORDS, k=60)) for i in range(4))
+    rows = [(5, a), (5, b), (3, a + " end"), (None, c), (None, c), (None, b), (7, d), (7, d), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(3, a + " end"), (5, b), (None, c), (7, d), (8, None)], key=str)
+
+
 def test_longer_copies_at_exactly_the_limit(spark):
     rng = random.Random(10)
     texts = []
