@@ -80,14 +80,14 @@ def normalised_readings_timed(readings: DataFrame, legend: DataFrame, cfg: JobCo
     )
 
 
-def reading_stats_by_sensor(readings: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """Per sensor id: row count, non-null count, min, max and one converted sum
+def reading_stats_by_sensor(readings: DataFrame, cfg: JobConfig = DEFAULT, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Per sensor id and ``keys``: row count, non-null count, min, max and one converted sum
     per known unit, each conversion applied row by row before summing."""
     m = F.col("measurement")
     sums = [
         F.sum(m * F.lit(mul) / F.lit(div)).alias(f"_sum{i}") for i, (_, mul, div) in enumerate(cfg.unit_factors)
     ]
-    return readings.groupBy("sensor_id").agg(
+    return readings.groupBy(*keys, "sensor_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(m).alias("_values"),
         F.min(m).alias("_min"),
@@ -96,6 +96,12 @@ def reading_stats_by_sensor(readings: DataFrame, cfg: JobConfig = DEFAULT) -> Da
     )
 
 
+def merge_sensor_stats(parts: DataFrame) -> DataFrame:
+    """Statistics per sensor of all readings, from those of disjoint parts of them."""
+    merge = {"_min": F.min, "_max": F.max}
+    return parts.groupBy("sensor_id").agg(*[merge.get(c, F.sum)(c).alias(c) for c in parts.columns if c != "sensor_id"])
+
+
 def line_stats_from_sensor_stats(stats: DataFrame, legend: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Per-line statistics from per-sensor reading statistics (see below)."""
     lines = usable_lines(legend, cfg).select("sensor_id", "sensor_lat", "sensor_long", "sensor_type", "uom")

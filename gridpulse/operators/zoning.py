@@ -48,20 +48,22 @@ def fill_numeric_nulls(df: DataFrame, value=0) -> DataFrame:
     return df.fillna(value, subset=numeric)
 
 
-def banded_rows(activity: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """(square_id, band, total) per kept activity row.
+def banded_rows(activity: DataFrame, cfg: JobConfig = DEFAULT, keys: tuple[str, ...] = ()) -> DataFrame:
+    """(square_id, band, total) and ``keys`` per kept activity row.
 
     Corrected: rows without cell or time are dropped, each row has one band.
     Literal: nulls become 0 first; a row appears once per band it is in.
     """
     if cfg.literal:
-        rows = fill_numeric_nulls(activity.select("square_id", "time_interval", *A.MEASURES_COLUMNS))
+        rows = fill_numeric_nulls(activity.select(*keys, "square_id", "time_interval", *A.MEASURES_COLUMNS))
         return rows.select(
+            *keys,
             "square_id",
             F.explode(TM.literal_bands(F.col("time_interval"), cfg.working_start_s, cfg.working_end_s)).alias("band"),
             A.row_total().alias("total"),
         )
     return activity.where(F.col("square_id").isNotNull() & F.col("time_interval").isNotNull()).select(
+        *keys,
         "square_id",
         TM.band_of(F.col("time_interval"), cfg.working_start_s, cfg.working_end_s).alias("band"),
         A.row_total().alias("total"),
@@ -87,6 +89,34 @@ def cell_activity(activity: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
     )
 
 
+def cell_activity_parts(activity: DataFrame, keys: tuple[str, ...], cfg: JobConfig = DEFAULT) -> DataFrame:
+    """``cell_activity`` for each value of ``keys``, with the row count that ``merge_cell_activity`` needs."""
+    rows = banded_rows(activity, cfg, keys)
+    return rows.groupBy(*keys, "square_id").agg(
+        F.sum(F.when(F.col("band") == TM.WORKING, F.col("total"))).alias("working_total"),
+        F.sum(F.when(F.col("band") == TM.LIVING, F.col("total"))).alias("living_total"),
+        F.sum("total").alias("general_square_activity"),
+        F.min("total").alias("min_square_activity"),
+        F.max("total").alias("max_square_activity"),
+        F.count(F.lit(1)).alias("activity_rows"),
+    )
+
+
+def merge_cell_activity(parts: DataFrame) -> DataFrame:
+    """The ``cell_activity`` of all rows, from that of disjoint parts of them."""
+    return parts.groupBy("square_id").agg(
+        *[F.sum(c).alias(c) for c in ("working_total", "living_total", "general_square_activity")],
+        F.min("min_square_activity").alias("min_square_activity"),
+        F.max("max_square_activity").alias("max_square_activity"),
+        (F.sum("general_square_activity") / F.sum("activity_rows")).alias("avg_square_activity"),
+    )
+
+
+def mean_within(value: str) -> F.Column:
+    """Mean of a column, kept between its extremes, which rounding can put it beyond."""
+    return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
+
+
 def cell_band_rows(cells: DataFrame) -> DataFrame:
     """Per-cell table to one row per (square_id, band) the cell has rows in."""
     bands = F.array(
@@ -105,7 +135,7 @@ def band_stats_from_totals(band_rows: DataFrame) -> DataFrame:
     return band_rows.groupBy("band").agg(
         F.min("band_total").alias("min_total"),
         F.max("band_total").alias("max_total"),
-        F.avg("band_total").alias("avg_total"),
+        mean_within("band_total").alias("avg_total"),
         F.count("band_total").alias("cell_count"),
     )
 

@@ -39,7 +39,7 @@ WITH d AS (SELECT square_id, time_interval // 86400000 AS n,
            FROM activity WHERE square_id IS NOT NULL AND time_interval IS NOT NULL GROUP BY ALL),
 u AS (SELECT square_id, avg(total) AS usual_total, stddev_samp(total) AS deviation, count(*) AS days FROM d GROUP BY ALL)
 SELECT square_id, make_date(1970, 1, 1) + n::INTEGER AS day, total, usual_total, deviation, days
-FROM d JOIN u USING (square_id) WHERE total > usual_total + 3 * deviation
+FROM d JOIN u USING (square_id) WHERE total * (1 - 1e-9) > usual_total + 3 * deviation
 """
 
 CELL_DAILY_ACTIVITY_SQL = """
@@ -134,6 +134,8 @@ def cell_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Standard deviations above a cell's usual day that make a day unusual.
 UNUSUAL_DEVIATIONS = 3
+# A total must exceed the bound by more than this share of itself, which rounding stays below.
+ROUNDING = 1e-9
 
 
 def unusual_activity_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +152,7 @@ def unusual_activity_days(spark: SparkSession, data_dir: str) -> DataFrame:
         F.stddev_samp("total").over(cell).alias("deviation"),
         F.count(F.lit(1)).over(cell).alias("days"),
     )
-    return compared.where(F.col("total") > F.col("usual_total") + UNUSUAL_DEVIATIONS * F.col("deviation"))
+    return compared.where(F.col("total") * (1 - ROUNDING) > F.col("usual_total") + UNUSUAL_DEVIATIONS * F.col("deviation"))
 
 
 def cell_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:

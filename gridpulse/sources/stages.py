@@ -24,6 +24,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it doesn't exist."""
+    fs, p, _ = _fs_and_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def file_versions(spark: SparkSession, files: list[str]) -> list[tuple[str, int, int]]:
     """Name, length and modification time of each file; folders are listed once."""
     fs_path = [_fs_and_path(spark, folder) for folder in sorted({f.rpartition("/")[0] for f in files})]

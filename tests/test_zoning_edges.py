@@ -2,6 +2,7 @@
 
 from gridpulse.config import DEFAULT, LITERAL_CONFIG
 from gridpulse.operators import zoning as Z
+from gridpulse.plans import activity, zoning
 from gridpulse.sources.schemas import ACTIVITY
 
 DAY = 1383264000000
@@ -43,3 +44,26 @@ def test_empty_input(spark):
     assert Z.band_stats(act, DEFAULT).count() == 0
     assert Z.activity_zones(act, DEFAULT).count() == 0
     assert Z.activity_zones(act, LITERAL_CONFIG).count() == 0
+
+
+def test_equal_cells_are_working(spark, scratch):
+    # Made-up rows: 0.1 three times has a mean of 0.10000000000000002, above its maximum.
+    act = rows(spark, [(i, DAY + 10 * 3_600_000, 0.1) for i in (1, 2, 3)])
+    assert {r["square_zone_type"] for r in Z.activity_zones(act, DEFAULT).collect()} == {"working"}
+    act.write.parquet(f"{scratch}/activity.parquet")
+    assert {r["square_zone_type"] for r in zoning.zones_by_month(spark, scratch).collect()} == {"working"}
+
+
+def test_equal_days_are_not_unusual(spark, scratch):
+    # Made-up rows: the mean of ten times 0.1 is just below 0.1.
+    days = [(1, DAY + i * 86_400_000, 0.1) for i in range(10)] + [(2, DAY + i * 86_400_000, 5.0 if i == 19 else 0.1) for i in range(20)]
+    rows(spark, days).write.parquet(f"{scratch}/activity.parquet")
+    found = activity.unusual_activity_days(spark, scratch).collect()
+    assert [(r["square_id"], str(r["day"])) for r in found] == [(2, "2013-11-20")]
+
+
+def test_parts_merge_into_the_whole(spark):
+    act = rows(spark, [(i % 3, DAY + i * 7_200_000, float(i)) for i in range(60)] + [(4, None, 1.0)])
+    parts = Z.cell_activity_parts(act.withColumn("day", (act.time_interval / 86_400_000).cast("int")), ("day",))
+    whole = {tuple(r.asDict().values()) for r in Z.cell_activity(act).collect()}
+    assert {tuple(r.asDict().values()) for r in Z.merge_cell_activity(parts).collect()} == whole
