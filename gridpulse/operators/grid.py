@@ -30,25 +30,31 @@ def features(grid: DataFrame) -> DataFrame:
     )
 
 
+def cell_rings(grid: DataFrame) -> DataFrame:
+    """(cell_id, geometry, ring) of each distinct cell, of the feature that stands for it.
+
+    That is the one in the smallest file name, then at the earliest position.
+    """
+    feats = features(grid).where(F.col("cell_id").isNotNull())
+    picked = feats.groupBy("cell_id").agg(F.min_by(F.struct("geometry", "ring"), F.struct("file_name", "pos")).alias("g"))
+    return picked.select("cell_id", "g.geometry", "g.ring")
+
+
 def grid_cells(grid: DataFrame, with_ring: bool = False) -> DataFrame:
     """One row per distinct cell id with its first five ring vertices.
 
-    A repeated id takes the feature of the smallest file name, then the earliest
-    position. ``x_i`` is the latitude and ``y_i`` the longitude of position i.
+    ``x_i`` is the latitude and ``y_i`` the longitude of position i.
     """
-    feats = features(grid).where(F.col("cell_id").isNotNull())
-    picked = feats.groupBy("cell_id").agg(
-        F.min_by(F.struct("geometry", "ring"), F.struct("file_name", "pos")).alias("g")
-    )
+    picked = cell_rings(grid)
     cols = [F.col("cell_id")]
     for i in range(5):
-        position = F.get(F.col("g.ring"), i)
+        position = F.get(F.col("ring"), i)
         cols.append(F.get(position, 1).alias(f"x{i + 1}"))
         cols.append(F.get(position, 0).alias(f"y{i + 1}"))
     if with_ring:
         cols.append(
-            F.when(F.col("g.geometry").isNull() | F.col("g.geometry.coordinates").isNull(), F.lit(None))
-            .otherwise(F.coalesce(F.size(F.col("g.ring")), F.lit(0)))
+            F.when(F.col("geometry").isNull() | F.col("geometry.coordinates").isNull(), F.lit(None))
+            .otherwise(F.coalesce(F.size(F.col("ring")), F.lit(0)))
             .cast("int")
             .alias("vertex_count")
         )
