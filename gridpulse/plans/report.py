@@ -256,16 +256,16 @@ class ZonePollutionJob:
         report = self._stage("report", lambda p: write_overwrite(R.cell_report(zwg, lines, widths, self.cfg), p))
         if stop_after == "report":
             return None
-        self._publish(report)
-        return self.spark.read.parquet(f"{self.out}/report")
+        return self._publish(report)
 
-    def _publish(self, report: DataFrame) -> None:
+    def _publish(self, report: DataFrame) -> DataFrame:
         stats = self.spark.read.schema(Z.BAND_STATS).parquet(f"{self.stage_dir}/band_stats")
         write_overwrite(stats, f"{self.out}/band_stats", partition_by="band")
         write_overwrite(report, f"{self.out}/report")
         write_overwrite(R.top_polluted(report, self.cfg.top_k), f"{self.out}/top_polluted")
         write_overwrite(R.top_clean(report, self.cfg.top_k), f"{self.out}/top_clean")
         write_overwrite(R.unknown_cells(report), f"{self.out}/unknown_cells")
+        return self.spark.read.parquet(f"{self.out}/report")
 
 
 def input_fingerprint(tables: dict[str, DataFrame], cfg: JobConfig) -> str:

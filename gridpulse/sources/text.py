@@ -1,7 +1,7 @@
 """Delimited-text and GeoJSON readers in the legacy file layouts.
 
 Activity files are tab-separated, readings and the legend comma-separated;
-none has a header and ``\\N`` marks a null. Grid files are multi-line GeoJSON
+none has a header and ``\\N`` marks a null, so empty text stays text. Grid files are multi-line GeoJSON
 FeatureCollections.
 """
 
@@ -23,13 +23,18 @@ def scan_delimited(
     sep: str = "\t",
     fmt: str = "csv",
     header: bool = False,
+    free_text: bool = False,
 ) -> DataFrame:
     """Read a path or glob of delimited text with a declared schema.
 
     A field that does not parse becomes null; the row's other fields stay.
+    ``free_text`` is for files whose quoted fields may hold line breaks and
+    doubled quotes. Each is then read by one task.
     """
+    quoted = {"multiLine": True, "lineSep": "\n", "escape": '"'} if free_text else {}
     return (
         spark.read.format(fmt)
+        .options(**quoted)
         .schema(schema)
         .option("sep", sep)
         .option("header", header)
@@ -66,11 +71,11 @@ def scan_activity(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_readings(spark: SparkSession, path: str) -> DataFrame:
-    return scan_delimited(spark, path, schemas.READINGS_TEXT, sep=",")
+    return scan_delimited(spark, path, schemas.READINGS_TEXT, sep=",", free_text=True)
 
 
 def scan_legend(spark: SparkSession, path: str) -> DataFrame:
-    return scan_delimited(spark, path, schemas.LEGEND_TEXT, sep=",")
+    return scan_delimited(spark, path, schemas.LEGEND_TEXT, sep=",", free_text=True)
 
 
 def scan_geojson(spark: SparkSession, path: str) -> DataFrame:
