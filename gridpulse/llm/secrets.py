@@ -3,12 +3,15 @@
 Anything long with digits in it may be a secret: so are addresses, numbers,
 checksums and versions. Rules settle the plain cases: a known key format or
 an assignment to a credential's name is a secret, the shape of an address or
-number is not. These labelled findings train a forest on what they look like
-and on the words beside them, and the forest judges all findings.
+number is not. These labelled findings and a set of made-up ones train a
+forest on what they look like and on the words beside them, and the forest
+judges all findings.
 """
 
 from __future__ import annotations
 
+import random
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -20,6 +23,8 @@ from gridpulse.sources.tables import table_path
 
 # Labelled findings of each kind that the forest learns from; the mean size of the sample.
 EXAMPLES_PER_LABEL = 5000
+# Made-up findings of each kind that it learns from besides.
+MADE_UP = 600
 TREES, DEPTH = 30, 7
 SHORTEST = 12
 REDACTED = "[SECRET]"
@@ -148,24 +153,54 @@ def rule_label(found: DataFrame) -> Column:
     ).cast("double")
 
 
+def made_up_examples(spark: SparkSession) -> DataFrame:
+    """Labelled findings of invented texts: keys and passwords in their usual places, and what is often taken for one.
+
+    They are the same on every run, so the forest knows both kinds whatever a
+    table holds.
+    """
+    rng = random.Random(5)
+
+    def drawn(letters: str, least: int, most: int) -> str:
+        return "".join(rng.choice(letters) for _ in range(rng.randint(least, most)))
+
+    digits, lower, hexadecimal = "0123456789", "abcdefghijklmnopqrstuvwxyz", "0123456789abcdef"
+    mixed = digits + lower + lower.upper()
+
+    def name() -> str:
+        return "-".join(rng.choice(DICTIONARY) for _ in range(rng.randint(2, 4)))
+
+    examples = []
+    for _ in range(MADE_UP):
+        key = rng.choice([drawn(hexadecimal, 32, 40), drawn(mixed, 20, 44), drawn(mixed + "+/", 40, 60), rng.choice(DICTIONARY) + drawn(digits + "!$", 2, 4)])
+        place = rng.choice(['token = "{}" in', "password: {}", "export API_KEY={}", "my secret is {} now", "auth {}", "key {} for"] + ["with {} in it"] * (len(key) > 19))
+        examples.append((place.format(key), key))
+        other = rng.choice([
+            f"our {name()}-{drawn(digits, 1, 4)} page", f"our {drawn(lower, 4, 7)}-{drawn(digits, 2, 2)}-{drawn(lower, 8, 12)} page", f"commit {drawn(hexadecimal, 40, 40)}", f"sha256 {drawn(hexadecimal, 64, 64)}",
+            f"see https://{name()}.example/{name()}/{drawn(digits, 4, 4)}/{name()}", f"in /{name()}/{name()}_{drawn(digits, 1, 3)}.txt", f"version {name()}-1.{drawn(digits, 1, 2)}", f"order {drawn(digits, 12, 16)}",
+            f"from {name()}{drawn(digits, 1, 2)}.example.org", f"{drawn(lower, 5, 9)}_{drawn(lower, 5, 9)}_{drawn(digits, 4, 8)} is a file",
+        ])
+        examples.append((other, None))
+    texts = spark.createDataFrame([(i, text, secret) for i, (text, secret) in enumerate(examples)], "doc_id long, text string, secret string")
+    found = described(findings(texts)).join(texts.select(F.col("doc_id").alias("id"), "secret"), "id")
+    return found.withColumn("label", F.coalesce(F.contains("secret", "value"), F.lit(False)).cast("double"))
+
+
 def judged(found: DataFrame) -> DataFrame:
     """Add ``score``, the forest's probability that a finding is a secret, and ``secret``.
 
     ``found`` has the columns of ``described`` and is read several times. The
-    forest learns from a sample of the findings that rules can label. If they
-    give only one label, or none, there is nothing to tell apart: the rules'
-    labels stand, and other findings count as secrets.
+    forest learns from a sample of the findings that rules can label, and from
+    the made-up ones.
     """
     labelled = found.withColumn("label", rule_label(found))
-    secrets, others = labelled.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-    if not secrets or not others:
-        score = F.coalesce("label", F.lit(1.0))
-        return labelled.withColumn("score", score).withColumn("secret", F.col("score") >= 0.5).drop("label")
+    secrets, others = (max(n, 1) for n in labelled.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first())
     share = F.when(F.col("label") == 1, EXAMPLES_PER_LABEL / secrets).otherwise(EXAMPLES_PER_LABEL / others)
     chosen = F.pmod(F.xxhash64("value", "place"), F.lit(1_000_000)) < share * 1_000_000
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7, probabilityCol="probability")
-    model = forest.fit(vectors.transform(labelled.where(F.col("label").isNotNull() & chosen)).select("features", "label"))
+    examples = [df.select(*FEATURES, "label") for df in (labelled.where(F.col("label").isNotNull() & chosen), made_up_examples(found.sparkSession))]
+    model = forest.fit(vectors.transform(examples[0].unionByName(examples[1])).select("features", "label"))
     scored = model.transform(vectors.transform(found)).withColumn("score", vector_to_array("probability")[1])
     return scored.withColumn("secret", F.col("score") >= 0.5).drop("features", "rawPrediction", "probability", "prediction")
 
