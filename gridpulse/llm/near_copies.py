@@ -13,8 +13,9 @@ Groups of copies can be huge, so pairs are not formed freely:
 2. Within the texts that share a sketch, each is compared with one centre,
    the text whose sketches are shared most. In a group of copies that is
    mostly the text that they were made from.
-3. Only texts that aren't linked to their centre are compared with all others
-   that share a sketch, if 1024 more hashes leave a similarity of 0.8 likely.
+3. Texts of a sketch that isn't one group by then are joined on their rarest
+   shingles. Similar texts differ in few shingles, so they must share one of
+   these; a passage that many texts have in common is never among them.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from gridpulse.llm.words import NOT_SPACE, find_words, hash_words, mixed, text_groups
 from gridpulse.operators.components import connected_components
@@ -36,15 +38,11 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # At 0.8, two texts share none of 12 sketches of 3 shingles once in 5,000 pairs.
 SKETCHES, IN_SKETCH = 12, 3
-# Hashes kept as one bit each. Two texts of similarity s differ in (1 - s) / 2
-# of them; up to 141 of 1024 are let through, four deviations over the mean at 0.8.
-BITS, MOST_DIFFERENT = 1024, 141
 # Shorter texts have no near copies but exact ones: one shingle is over a fifth.
 FEWEST_SHINGLES = 4
 
 _rng = np.random.default_rng(20240229)
 _SKETCH_FACTORS = _rng.integers(0, 1 << 32, SKETCHES, np.uint32) | np.uint32(1)
-_BIT_FACTORS = _rng.integers(0, 1 << 32, BITS, np.uint32) | np.uint32(1)
 _WORD_FACTORS = _rng.integers(0, 1 << 63, SHINGLE, np.int64).astype(np.uint64) | np.uint64(1)
 
 
@@ -81,17 +79,6 @@ def sketches(found: np.ndarray) -> np.ndarray:
     return total.view(np.int64)
 
 
-def sketch_bits(found: np.ndarray) -> np.ndarray:
-    """One bit of each of ``BITS`` MinHashes, as long integers."""
-    short = (found >> np.uint64(16)).astype(np.uint32)
-    least = np.full(BITS, 0xFFFFFFFF, np.uint32)
-    for i in range(0, len(short), 256):
-        np.minimum(least, (short[i : i + 256, None] * _BIT_FACTORS).min(axis=0), out=least)
-    # Mixed with the hash's number: else a shingle that is least in many hashes gives all of them related bits.
-    drawn = mixed(least.astype(np.uint64) << np.uint64(32) | np.arange(BITS, dtype=np.uint64))
-    return np.packbits((drawn & np.uint64(1)).astype(np.uint8)).view(np.int64)
-
-
 def alignment(a: np.ndarray, b: np.ndarray) -> float:
     """Share of the shingles of two texts that match in order; 0 when below ``SIMILARITY``.
 
@@ -121,13 +108,13 @@ def alignment(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def _read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Class key, sketches, bits and word codes of every text."""
+    """Class key, sketches and word codes of every text."""
     for batch in batches:
         for first, end, data, bounds in text_groups(batch.column(1)):
             starts, ends, firsts = find_words(data, bounds, NOT_SPACE)
             words = hash_words(data, starts, ends)
             codes = (words >> np.uint64(48)).astype("<u2")
-            keys, count, shared, bits, kept = [], [], [], [], []
+            keys, count, shared, kept = [], [], [], []
             for i, j in zip(firsts[:-1], firsts[1:]):
                 own = words[i:j]
                 order = np.arange(1, j - i + 1, dtype=np.uint64)
@@ -136,15 +123,14 @@ def _read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 fit = len(found) >= FEWEST_SHINGLES
                 count.append(len(found))
                 shared.append(sketches(found) if fit else None)
-                bits.append(sketch_bits(found) if fit else None)
                 kept.append(codes[i:j].tobytes() if fit else None)
             key = [pa.array([None if k[x] is None else int(k[x].astype(np.int64)) for k in keys], pa.int64()) for x in (0, 1)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(first, end - first), *key, pa.array(count, pa.int32()),
-                    pa.array(shared, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64())), pa.array(kept, pa.binary()),
+                    pa.array(shared, pa.list_(pa.int64())), pa.array(kept, pa.binary()),
                 ],
-                names=["id", "key1", "key2", "shingles", "sketches", "bits", "words"],
+                names=["id", "key1", "key2", "shingles", "sketches", "words"],
             )
 
 
@@ -161,11 +147,45 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
-def _alike(prefix: str, other: str) -> Column:
-    """Whether lengths and bits of two texts allow a similarity of ``SIMILARITY``."""
-    n, m = F.col(f"{prefix}shingles"), F.col(f"{other}shingles")
-    different = sum((F.bit_count(F.col(f"{prefix}bits")[i].bitwiseXOR(F.col(f"{other}bits")[i])) for i in range(BITS // 64)), F.lit(0))
-    return (F.least(n, m) >= SIMILARITY * F.greatest(n, m)) & (different <= MOST_DIFFERENT)
+def _read_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Id, group and all shingles of texts given by their word codes."""
+    for batch in batches:
+        found = [pa.array(shingles(np.frombuffer(words.as_py(), "<u2")).view(np.int64)) for words in batch.column("words")]
+        lengths = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(lengths), pa.concat_arrays(found) if found else pa.array([], pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("group"), lists], names=["id", "group", "found"])
+
+
+def _least_shared(total: Column) -> Column:
+    """The fewest shingles that similar texts with ``total`` shingles together have in common."""
+    return F.ceil(total * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
+
+
+def _rare_shingles(texts: DataFrame) -> DataFrame:
+    """(id, group, size, shingle, place) of the rarest fifth of each text's shingles, from the rarest on.
+
+    ``texts`` has id, group and the shingles ``found``. Those of one text only
+    are counted but left out.
+    """
+    each = texts.select("id", "group", F.size("found").alias("size"), F.explode("found").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    order = Window.partitionBy("id").orderBy(F.coalesce("n", F.lit(1)), "shingle")
+    placed = each.join(common, "shingle", "left").withColumn("place", F.row_number().over(order))
+    most = F.col("size") - F.ceil(F.col("size") * SIMILARITY - 1e-9) + 1
+    return placed.where(F.col("n").isNotNull() & (F.col("place") <= most)).drop("n")
+
+
+def _likely_pairs(rare: DataFrame) -> DataFrame:
+    """(a, b), a < b, of different groups that may be similar by their rarest shingle in common.
+
+    The shingles from that one on must be enough for what similar texts share.
+    """
+    x, y = (rare.select("shingle", *[F.col(c).alias(f"{p}_{c}") for c in ("id", "group", "size", "place")]) for p in "xy")
+    y = y.where(F.col("y_place") <= F.col("y_size") - _least_shared(2 * F.col("y_size")) + 1)
+    longer = (F.col("x_size") > F.col("y_size")) | ((F.col("x_size") == F.col("y_size")) & (F.col("x_id") > F.col("y_id")))
+    left = F.least(F.col("x_size") - F.col("x_place"), F.col("y_size") - F.col("y_place")) + 1
+    pairs = x.join(y, "shingle").where(longer & (F.col("x_group") != F.col("y_group")) & (left >= _least_shared(F.col("x_size") + F.col("y_size"))))
+    return pairs.select(F.least("x_id", "y_id").alias("a"), F.greatest("x_id", "y_id").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -185,7 +205,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id IS NOT NULL")
     read = saved(
-        texts.mapInArrow(_read_texts, "id long, key1 long, key2 long, shingles int, sketches array<long>, bits array<long>, words binary"),
+        texts.mapInArrow(_read_texts, "id long, key1 long, key2 long, shingles int, sketches array<long>, words binary"),
         "texts",
     )
     same_words = read.where("key1 IS NOT NULL").groupBy("key1", "key2", "shingles").agg(F.min("id").alias("first"))
@@ -221,11 +241,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         "grouped",
     )
     split = grouped.where("apart").select("sketch").distinct()
-    compared = saved(grouped.join(split, "sketch", "left_semi").join(read.where("bits IS NOT NULL").select("id", "shingles", "bits"), "id"), "compared")
-    x = compared.where("apart").select("sketch", *[F.col(c).alias(f"x_{c}") for c in ("id", "group", "shingles", "bits")])
-    y = compared.select("sketch", *[F.col(c).alias(f"y_{c}") for c in ("id", "group", "shingles", "bits")])
-    pairs = x.join(y, "sketch").where((F.col("x_group") != F.col("y_group")) & _alike("x_", "y_"))
-    pairs = pairs.select(F.least("x_id", "y_id").alias("a"), F.greatest("x_id", "y_id").alias("b")).distinct()
+    compared = grouped.join(split, "sketch", "left_semi").select("id", "group").distinct()
+    texts_apart = read.where("words IS NOT NULL").select("id", "words").join(compared, "id")
+    shingled = saved(texts_apart.mapInArrow(_read_shingles, "id long, group long, found array<long>"), "shingled")
+    pairs = _likely_pairs(saved(_rare_shingles(shingled), "rare"))
     tried = with_centre.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     across = linked(pairs.join(tried, ["a", "b"], "left_anti"), "across")
 

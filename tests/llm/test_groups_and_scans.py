@@ -80,13 +80,32 @@ def test_longer_copies_at_exactly_the_limit(spark):
     assert {r.id: r.component for r in near_copies.near_copies(docs).collect()} == {i: i - i % 2 for i in range(len(texts))}
 
 
-@pytest.mark.parametrize("both, one, two", [(4, 0, 1), (8, 1, 1), (16, 2, 2), (80, 10, 10)])
-def test_bits_let_similar_texts_through(both, one, two):
-    rng = np.random.default_rng(11)
-    for _ in range(300):
-        found = rng.integers(0, 1 << 64, both + one + two, np.uint64)
-        a, b = near_copies.sketch_bits(found[: both + one]), near_copies.sketch_bits(np.r_[found[:both], found[both + one :]])
-        assert sum((x ^ y).bit_count() for x, y in zip(a.view(np.uint64).tolist(), b.view(np.uint64).tolist())) <= near_copies.MOST_DIFFERENT
+def test_texts_around_a_common_passage_stay_apart(spark):
+    # Made-up texts: half of each is a passage that all share, and some are near copies of another one.
+    rng = random.Random(12)
+    passage = [rng.choice(WORDS) for _ in range(60)]
+    texts, links = [], []
+    for _ in range(60):
+        words = passage + [rng.choice(WORDS) for _ in range(60)]
+        texts.append(words)
+        for _ in range(rng.choice([0, 0, 2])):
+            copy = list(words)
+            copy[rng.randrange(60, 118)] = "edited"
+            links.append((len(texts), texts.index(words)))
+            texts.append(copy)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.id: r.component for r in near_copies.near_copies(docs).collect()} == components(range(len(texts)), links)
+
+
+def test_rare_shingles_find_all_similar_pairs(spark):
+    # Made-up sets of shingles around a few common ones; all are compared, each in its own group.
+    rng = np.random.default_rng(13)
+    base = rng.integers(0, 1 << 62, (4, 60))
+    found = [np.unique(np.r_[base[i % 4][: rng.integers(30, 61)], rng.integers(0, 1 << 62, rng.integers(0, 12))]).tolist() for i in range(160)]
+    table = spark.createDataFrame([(i, i, f) for i, f in enumerate(found)], "id long, group long, found array<long>")
+    got = {(r.a, r.b) for r in near_copies._likely_pairs(near_copies._rare_shingles(table)).collect()}
+    want = {(i, j) for j in range(160) for i in range(j) if len(set(found[i]) & set(found[j])) >= 0.8 * len(set(found[i]) | set(found[j]))}
+    assert want and want <= got
 
 
 def test_near_vectors_equal_brute_force(spark):
@@ -168,6 +187,17 @@ def test_secrets_are_told_from_look_alikes(spark):
     assert text == "a [SECRET] b [SECRET]"
 
 
+def test_clean_tables_stay_unchanged(spark):
+    # Made-up texts without any secret, and with a single one that no rule knows.
+    texts = ["our covid-19-vaccination page", "the back-to-school-2024 sale", "a well-known-author-of-1984 said", "see news-archive-2019-edition"]
+    token = "q7Zp0Lx3Vn8Kt5Rw2Hs9Bd4Gm6"
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    assert {r.doc_id: r.text for r in corpus_pipeline.redact_secrets(spark, docs, "").collect()} == dict(enumerate(texts))
+    more = docs.unionByName(spark.createDataFrame([(9, f"take {token} with you", 40)], docs.schema))
+    got = {r.doc_id: r.text for r in corpus_pipeline.redact_secrets(spark, more, "").collect()}
+    assert got == dict(enumerate(texts)) | {9: "take [SECRET] with you"}
+
+
 def test_secrets_before_other_letters_in_a_word(spark):
     # Made-up keys.
     a, b = "9f86d081884c7d659a2feaa0c55ad015", "a3bf4f1b2b0b822cd15d6c15b0f00a08"
