@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions import time as TM
 from gridpulse.operators import sensors as S
-from gridpulse.plans.ingest import RECORD, READING, classify_activity
+from gridpulse.plans.ingest import RECORD, READING, STORED_ACTIVITY, classify_activity
 from gridpulse.sources.schemas import ACTIVITY, READINGS
 from gridpulse.streaming.sources import activity_stream, readings_stream, run
 
@@ -34,7 +34,7 @@ def ingest_activity_stream(spark: SparkSession, landing: str, out: str, checkpoi
         available_now,
         state_partitions,
     )
-    return spark.read.parquet(f"{out}/accepted").select(*ACTIVITY.fieldNames(), "day")
+    return spark.read.schema(STORED_ACTIVITY).parquet(f"{out}/accepted")
 
 
 def ingest_readings_stream(
@@ -61,7 +61,7 @@ def ingest_readings_stream(
         available_now,
         state_partitions,
     )
-    return spark.read.parquet(f"{out}/accepted").select("sensor_id", "reading_time", "time_instant", "measurement", "source_file")
+    return spark.read.schema(accepted.schema).parquet(f"{out}/accepted").drop("day")
 
 
 def merge_activity_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None, files_per_batch: int = 1) -> DataFrame:
@@ -74,11 +74,11 @@ def merge_activity_stream(spark: SparkSession, landing: str, out: str, checkpoin
     stream = activity_stream(spark, landing, files_per_batch).dropDuplicates(RECORD)
     stream = stream.withColumn("day", TM.utc_date(F.col("time_interval")))
     run(_file_sink(stream, out, checkpoint, "day"), available_now, state_partitions)
-    return spark.read.parquet(out).select(*ACTIVITY.fieldNames())
+    return spark.read.schema(STORED_ACTIVITY).parquet(out).select(*ACTIVITY.fieldNames())
 
 
 def dedupe_readings_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None, files_per_batch: int = 1) -> DataFrame:
     """Each distinct reading stored once, however often it is redelivered."""
     stream = readings_stream(spark, landing, files_per_batch).dropDuplicates(READING)
     run(_file_sink(stream, out, checkpoint), available_now, state_partitions)
-    return spark.read.parquet(out).select(*READINGS.fieldNames())
+    return spark.read.schema(READINGS).parquet(out)
