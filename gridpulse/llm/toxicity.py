@@ -71,7 +71,8 @@ def learn(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     ``examples`` has ``id``, ``text`` and ``label`` (0 or 1), and must be a
     bounded sample: one task goes through all of it, in order of a hash of the
-    id. Null labels are left out; null texts count as empty.
+    id. Null labels are left out; null texts count as empty. A model of no
+    examples at all finds nothing toxic.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,6 +90,8 @@ def learn(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         model, seen = FollowTheLeader(), []
         for batch in batches:
             seen += zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())
+        if not seen:
+            return
         for _ in range(-(-UPDATES // max(1, len(seen)))):
             for sets, label in seen:
                 model.learn(np.append(np.frombuffer(sets, "<i4"), 1 << BITS), label)
@@ -99,6 +102,8 @@ def learn(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     rows = examples.where(F.col("label").isNotNull()).select(F.xxhash64("id").alias("place"), "text", F.col("label").cast("int").alias("label"))
     sets = rows.mapInArrow(extract, "place long, features binary, label int")
     model = sets.repartition(1).sortWithinPartitions("place", "features", "label").mapInArrow(train, "place long, weight double").toArrow()
+    if not len(model):
+        return np.array([1 << BITS]), np.array([-35.0])
     return model["place"].to_numpy(), model["weight"].to_numpy()
 
 

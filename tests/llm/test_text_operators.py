@@ -145,5 +145,14 @@ def test_toxicity_is_learned(spark):
     assert len(model[0]) < 200
 
 
+def test_without_labels_nothing_is_toxic(spark, scratch):
+    # Made-up texts with no label to learn from.
+    texts = spark.createDataFrame([(1, "you fool"), (2, None), (3, "")], "doc_id long, text string")
+    texts.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, None, None)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    got = toxicity.document_toxicity(spark, scratch).collect()
+    assert len(got) == 3 and all(r.predicted == 0 and 0 <= r.score < 1e-9 for r in got)
+
+
 def test_checksums_choose_the_held_out_rows(spark):
     assert spark.range(3).select(F.crc32(F.col("id").cast("string"))).first()[0] == zlib.crc32(b"0")
