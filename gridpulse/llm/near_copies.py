@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,8 @@ SIMILARITY = 0.8
 SKETCHES, IN_SKETCH = 12, 3
 # Shorter texts have no near copies but exact ones: one shingle is over a fifth.
 FEWEST_SHINGLES = 4
+# Most bytes handed to Python at once; a longer row goes alone. Bounds a task's memory.
+BATCH_BYTES = 8 << 20
 
 _rng = np.random.default_rng(20240229)
 _SKETCH_FACTORS = _rng.integers(0, 1 << 32, SKETCHES, np.uint32) | np.uint32(1)
@@ -68,11 +71,16 @@ def shingles(words: np.ndarray) -> np.ndarray:
 def sketches(found: np.ndarray) -> np.ndarray:
     """Hash of each sketch: its smallest shingles in text order."""
     short = (found >> np.uint64(32)).astype(np.uint32)
-    drawn = (short ^ (short >> np.uint32(15)))[None] * _SKETCH_FACTORS[:, None]
-    keys = drawn.astype(np.uint64) << np.uint64(32) | np.arange(len(found), dtype=np.uint64)
-    least = np.partition(keys, IN_SKETCH - 1, axis=1)[:, :IN_SKETCH] & np.uint64(0xFFFFFFFF)
+    short ^= short >> np.uint32(15)
+    place = np.arange(len(found), dtype=np.uint64)
+    least = np.empty((SKETCHES, IN_SKETCH), np.int64)
+    # One at a time, so that a very long text needs little memory.
+    for i, factor in enumerate(_SKETCH_FACTORS):
+        keys = (short * factor).astype(np.uint64) << np.uint64(32) | place
+        keys.partition(IN_SKETCH - 1)
+        least[i] = keys[:IN_SKETCH] & np.uint64(0xFFFFFFFF)
     least.sort(axis=1)
-    in_order = found[least.astype(np.int64)]
+    in_order = found[least]
     total = np.arange(1, SKETCHES + 1, dtype=np.uint64)
     for i in range(IN_SKETCH):
         total = mixed(total * np.uint64(31) + in_order[:, i])
@@ -188,6 +196,18 @@ def _likely_pairs(rare: DataFrame) -> DataFrame:
     return pairs.select(F.least("x_id", "y_id").alias("a"), F.greatest("x_id", "y_id").alias("b")).distinct()
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """What runs inside hands Python batches of at most ``BATCH_BYTES``."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, component): the smallest id among the near copies that each document leads to.
 
@@ -200,7 +220,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     folder = fresh_dir(spark, "near-copies")
 
     def saved(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        with _small_batches(spark):
+            df.write.parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id IS NOT NULL")
