@@ -90,7 +90,7 @@ def assign(lengths: list[int], capacity: int) -> tuple[list[tuple[int, int, int,
     return pieces, np.concatenate([np.full(whole, attention_cost(capacity)), cost])
 
 
-def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY, special_tokens: bool = False) -> DataFrame:
     """Token sequences of at most ``capacity`` tokens that hold all of ``docs``.
 
     ``tokenizer`` is the path of a vocabulary file, readable on every machine.
@@ -98,7 +98,8 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     document before it), ``length``, ``ids`` (little-endian unsigned 32-bit),
     ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence, and the
     sequence's estimated cost. A document ends with one end-of-document id; a
-    null or empty text is that id alone. Each row of ``docs`` is a document of
+    null or empty text is that id alone. Names of special tokens inside a text
+    are ordinary text unless ``special_tokens`` is set. Each row of ``docs`` is a document of
     its own, also when ids repeat or are null. Other columns are ignored. An
     empty table gives no rows.
     """
@@ -129,7 +130,7 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
         return batches(), first + len(cost)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordTokenizer(tokenizer).encode
+        encode = WordTokenizer(tokenizer, special_tokens=special_tokens).encode
         end = np.array([END_OF_DOCUMENT], np.uint32)
         sequence = TaskContext.get().partitionId() << 33
         window, tokens, type_ = [], 0, pa.int64()
@@ -153,7 +154,7 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as training sequences, with a checksum of each piece's ids."""
-    pieces = pack(spark.read.parquet(table_path(data_dir, "documents")), vocabulary_path())
+    pieces = pack(spark.read.parquet(table_path(data_dir, "documents")), vocabulary_path(), special_tokens=True)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "sequence_cost"
     )

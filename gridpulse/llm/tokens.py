@@ -23,7 +23,7 @@ VOCABULARY = "word_bpe_49k.json"
 _PLAIN = re.compile("[\x21-\x7e\xa1-\xac\xae-įı-ǃǍ-ǰ]+")
 _PLAIN_LINES = re.compile(f"[\n{_PLAIN.pattern[1:]}")
 # str.split() takes these as white space, the vocabulary does not.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+_SEPARATORS = "[\x1c-\x1f]"
 _SLICE = 1 << 20
 
 
@@ -35,17 +35,22 @@ def _byte_letters() -> dict[int, str]:
 
 
 class WordTokenizer:
-    """Encodes texts as ``tokenizers`` does without special tokens.
+    """Encodes texts as ``tokenizers`` does without adding special tokens.
 
-    Strings of special tokens inside a text count as ordinary text.
-    ``max_words`` bounds the table of words kept; it restarts when full.
+    The name of a special token inside a text is ordinary text, so that no
+    document can pass for a control token. With ``special_tokens`` it becomes
+    the token. ``max_words`` bounds the table of words kept; it restarts when
+    full.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 1_000_000, special_tokens: bool = False):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = not special_tokens
+        names = [t["content"] for t in spec.get("added_tokens", []) if special_tokens]
+        # Texts that hold one are encoded whole.
+        self._whole = re.compile("|".join([_SEPARATORS, *map(re.escape, names)]), re.IGNORECASE)
         self._pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._letters = _byte_letters()
         self._max_words = max_words
@@ -123,7 +128,7 @@ class WordTokenizer:
         """Ids of ``text`` as unsigned 32-bit integers; none for null."""
         if not text:
             return np.empty(0, np.uint32)
-        if _SEPARATORS.search(text):
+        if self._whole.search(text):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
         if len(text) <= _SLICE:
             return self._encode_slice(text)

@@ -41,12 +41,15 @@ def test_word_hashes_equal_for_equal_words_only():
     assert len(set(seen.values())) == len(seen)
 
 
-def test_token_ids_are_those_of_the_library():
+@pytest.mark.parametrize("special", [False, True])
+def test_token_ids_are_those_of_the_library(special):
     plain = Tokenizer.from_file(vocabulary_path())
-    plain.encode_special_tokens = True
-    encode = WordTokenizer(vocabulary_path()).encode
+    plain.encode_special_tokens = not special
+    encode = WordTokenizer(vocabulary_path(), special_tokens=special).encode
+    assert (49407 in encode("the end<|endoftext|> or not")) == special
     letters = [chr(c) for c in range(0x21, 0x250)]
-    for text in [*filter(None, TEXTS), *letters, *("a" + c + "B" for c in letters)]:
+    named = ["one <|endoftext|>two", "<|ENDOFTEXT|>", "a<|startoftext|>b <|endoftext"]
+    for text in [*filter(None, TEXTS), *letters, *("a" + c + "B" for c in letters), *named]:
         assert encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
