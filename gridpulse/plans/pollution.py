@@ -14,6 +14,7 @@ from gridpulse.operators import sensors as S
 from gridpulse.operators import spatial as SP
 from gridpulse.operators import zoning as Z
 from gridpulse.operators.components import connected_components
+from gridpulse.operators.outlines import outlines
 from gridpulse.plans.sensors import TIMED_READINGS_SQL
 from gridpulse.plans.report import REACH_SQL, ZONES_WITH_GEOMETRY_SQL, CELL_REPORT_SQL, report_frame, widths_for
 from gridpulse.plans import common
@@ -375,6 +376,19 @@ def district_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def district_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The common outline of each living or working district's cells, one row per ring."""
+    base = fresh_dir(spark, "district-outlines")
+    _zwg(_inputs(spark, data_dir), "district_outlines").write.parquet(f"{base}/cells")
+    zwg = spark.read.parquet(f"{base}/cells")
+    _districts(spark, zwg).write.parquet(f"{base}/districts")
+    districts = spark.read.parquet(f"{base}/districts")
+    boxes = _boxes_of(zwg).join(districts.select(F.col("square_id").alias("cell_id"), F.col("district_id").alias("area")), "cell_id")
+    zone_types = districts.select(F.col("district_id").alias("area"), "square_zone_type").distinct()
+    rings = outlines(spark, boxes).join(zone_types, "area")
+    return rings.select(F.col("area").alias("district_id"), "ring_number", "square_zone_type", "is_hole", "ring")
+
+
 def uncovered_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected regions of zoned cells that no sensor reaches."""
     t = _inputs(spark, data_dir)
