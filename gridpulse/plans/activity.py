@@ -11,6 +11,7 @@ from gridpulse.functions import time as TM
 from gridpulse.functions.activity import row_total
 from gridpulse.operators import zoning as Z
 from gridpulse.plans.zoning import ROWS_SQL
+from gridpulse.session import fresh_dir
 from gridpulse.sources import read_table
 from gridpulse.sources.schemas import MEASURES
 
@@ -234,13 +235,15 @@ def approx_distinct_cells_per_day(spark: SparkSession, data_dir: str) -> DataFra
 def heavy_cells(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Cells holding at least ``min_share`` of all activity rows, with their share.
 
-    Counts are exact: a map-side combined count per cell and one global count.
+    Counts are exact. Activity is read once: the counts per cell are saved and
+    the total comes from them.
     """
+    folder = fresh_dir(spark, "heavy-cells")
     act = read_table(spark, data_dir, "activity").where(F.col("square_id").isNotNull())
-    counts = act.groupBy("square_id").agg(F.count(F.lit(1)).alias("n"))
-    total = act.count()
-    if total == 0:
-        return counts.select("square_id", (F.col("n") * 0.0).alias("row_share")).where(F.lit(False))
+    act.groupBy("square_id").agg(F.count(F.lit(1)).alias("n")).write.parquet(folder)
+    counts = spark.read.parquet(folder)
+    # Without rows there is no total, and no cell either.
+    total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") >= F.lit(min_share * total)).select(
         "square_id", (F.col("n") / F.lit(float(total))).alias("row_share")
     )
