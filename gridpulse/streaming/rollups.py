@@ -4,14 +4,15 @@ Running aggregates live in Spark's state store (checkpointed, so a restart
 never counts a delivery twice). After every micro-batch the complete
 aggregate, which is bounded by the number of cells or windows, is passed to
 ``foreachBatch`` and published by overwriting the result table; replaying a
-batch after a failure rewrites the same table.
+batch after a failure rewrites the same table. Sliding windows are too many for
+that: their rows are kept by day, and each batch renews the days it touches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql import types as T
 
 from gridpulse.config import DEFAULT, JobConfig
 from gridpulse.functions import time as TM
@@ -19,8 +20,23 @@ from gridpulse.functions.activity import row_total
 from gridpulse.operators import reports as R
 from gridpulse.operators import sensors as S
 from gridpulse.operators import zoning as Z
+from gridpulse.sources.kept import PARTITION, KeptTables, Part
 from gridpulse.streaming.sources import activity_stream, readings_stream, run
 
+# Distance of the starts of sliding windows.
+STEP_MS = 600_000
+STEP_ROWS = T.StructType(
+    [T.StructField("day", T.DateType()), T.StructField("square_id", T.LongType()), T.StructField("step", T.LongType()), T.StructField("total", T.DoubleType())]
+)
+HOT_CELLS = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("square_id", T.LongType()),
+        T.StructField("total", T.DoubleType()),
+    ]
+)
+
 
 def _publish(path: str, transform=None):
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -111,24 +127,53 @@ def cell_pollution_stream(
     return spark.read.parquet(out)
 
 
-def sliding_hot_cells_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, cfg: JobConfig = DEFAULT, available_now: bool = True, state_partitions: int | None = None, files_per_batch: int = 1) -> DataFrame:
-    """Busiest cell of every one-hour window sliding by ten minutes.
+def busiest_cells(rows: DataFrame) -> DataFrame:
+    """Busiest cell of every one-hour window that starts on the rows' ``day`` (ties: smaller id).
 
-    No watermark: windows stay open, so a late row still counts. The top cell
-    per window is picked in each published snapshot (ties: smaller id).
+    ``step`` counts the ten minutes since the epoch. Cells are summed once per hour,
+    for its six windows together, so rows are copied into two hours, not into six windows.
     """
-    rows = _kept_rows(activity_stream(spark, landing, files_per_batch), cfg).withColumn("ts", F.timestamp_millis(F.col("time_interval")))
-    agg = rows.groupBy(F.window("ts", "1 hour", "10 minutes").alias("w"), "square_id").agg(F.sum("total").alias("total"))
+    hour = F.explode(F.array_distinct(F.transform(F.array(F.col("step") - 5, F.col("step")), lambda s: (s - F.pmod(s, F.lit(6)))))).alias("first")
+    rows = rows.select("day", "square_id", "step", "total", hour).where(F.col("day") == TM.utc_date(F.col("first") * STEP_MS))
+    after = F.col("step") - F.col("first")
+    cells = rows.groupBy("day", "first", "square_id").agg(*[F.sum(F.when(after.between(k, k + 5), F.col("total"))).alias(f"total{k}") for k in range(6)])
+    best = cells.groupBy("day", "first").agg(*[F.max(F.struct(F.col(f"total{k}").alias("total"), (-F.col("square_id")).alias("id"))).alias(f"best{k}") for k in range(6)])
+    windows = F.inline(F.array(*[F.struct((F.col("first") + k).alias("start"), F.col(f"best{k}").alias("best")) for k in range(6)]))
+    return best.select("day", windows).where(F.col("best.total").isNotNull()).select(
+        "day",
+        F.timestamp_millis(F.col("start") * STEP_MS).alias("window_start"),
+        F.timestamp_millis((F.col("start") + 6) * STEP_MS).alias("window_end"),
+        (-F.col("best.id")).alias("square_id"),
+        F.col("best.total").alias("total"),
+    )
 
-    def top(batch: DataFrame) -> DataFrame:
-        w = Window.partitionBy("w").orderBy(F.col("total").desc(), F.col("square_id").asc())
-        ranked = batch.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-        return ranked.select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "square_id", "total"
-        )
 
-    run(_complete(agg, checkpoint, _publish(out, top)), available_now, state_partitions)
-    return spark.read.parquet(out)
+def sliding_hot_cells_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, cfg: JobConfig = DEFAULT, available_now: bool = True, state_partitions: int | None = None, files_per_batch: int = 1) -> DataFrame:
+    """Busiest cell of every one-hour window sliding by ten minutes.
+
+    Windows stay open, so a late row still counts. Rows are kept by the day in
+    which their windows start, and each batch makes only the windows of the days
+    that it brings rows for anew. A batch that is repeated after a stop replaces
+    its own rows.
+    """
+    kept = KeptTables(spark, out)
+    stream = _kept_rows(activity_stream(spark, landing, files_per_batch), cfg)
+    step = (F.col("time_interval") - F.pmod("time_interval", F.lit(STEP_MS))) / STEP_MS
+    # The first rows of a day also belong to the last windows of the day before.
+    days = F.array_distinct(F.array(TM.utc_date(F.col("time_interval") - 5 * STEP_MS), TM.utc_date(F.col("time_interval"))))
+    stream = stream.select(F.explode(days).alias("day"), "square_id", step.cast("long").alias("step"), "total")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        tables = kept.newest()
+        name = F.concat_ws("_", "day", F.lit(batch_id))
+        rows = tables.get("rows", {}) | {p: Part(path) for p, path in kept.write(batch.withColumn(PARTITION, name), "rows").items()}
+        touched = {p.split("_")[0] for p in rows if p.endswith(f"_{batch_id}")}
+        found = busiest_cells(kept.read([part for p, part in rows.items() if p.split("_")[0] in touched], STEP_ROWS))
+        windows = kept.write(found.withColumn(PARTITION, F.col("day").cast("string")).drop("day"), "windows")
+        kept.publish({"rows": rows, "windows": tables.get("windows", {}) | {p: Part(path) for p, path in windows.items()}})
+
+    run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish), available_now, state_partitions)
+    return kept.read(kept.newest().get("windows", {}).values(), HOT_CELLS)
 
 
 def hourly_activity_watermark_stream(
