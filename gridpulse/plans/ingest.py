@@ -118,6 +118,12 @@ def delivery_day(source_file) -> F.Column:
     return F.try_to_date(F.regexp_extract(source_file, r"(\d{4}-\d{2}-\d{2})\.[^.]*$", 1), "yyyy-MM-dd")
 
 
+def reading_day() -> F.Column:
+    """The date that starts a reading's time, in the orders that sensors write it."""
+    start = F.substring("time_instant", 1, 10)
+    return F.coalesce(*[F.try_to_date(start, pattern) for pattern in ("yyyy/MM/dd", "dd/MM/yyyy", "yyyy-MM-dd")])
+
+
 def late_rows(activity: DataFrame) -> DataFrame:
     a = activity.where(F.col("time_interval").isNotNull()).select(
         *ACTIVITY.fieldNames(),

@@ -26,7 +26,7 @@ from gridpulse.operators import reports as R
 from gridpulse.operators import sensors as S
 from gridpulse.operators import zoning as Z
 from gridpulse.plans import common
-from gridpulse.plans.ingest import READING, RECORD, delivery_day
+from gridpulse.plans.ingest import READING, RECORD, delivery_day, reading_day
 from gridpulse.plans.report import CELL_REPORT_SQL, widths_for
 from gridpulse.session import fresh_dir
 from gridpulse.sources.kept import PARTITION, KeptTables, Part, Tables
@@ -54,12 +54,6 @@ UNDATED = "undated"
 REPORTS = "report"
 
 
-def _reading_day() -> Column:
-    """The date that starts a reading's time, in the orders that sensors write it."""
-    start = F.substring("time_instant", 1, 10)
-    return F.coalesce(*[F.try_to_date(start, pattern) for pattern in ("yyyy/MM/dd", "dd/MM/yyyy", "yyyy-MM-dd")])
-
-
 class Kind(NamedTuple):
     """A kept table: its record, the day that names a record's partition, and its summary per day."""
 
@@ -78,7 +72,7 @@ def _kinds(spark: SparkSession, cfg: JobConfig) -> dict[str, Kind]:
 
     return {
         "activity": kind(RECORD, ACTIVITY, TM.utc_date(F.col("time_interval")), lambda rows: Z.cell_activity_parts(rows, ("day",), cfg)),
-        "readings": kind(READING, READINGS, _reading_day(), lambda rows: S.reading_stats_by_sensor(rows, cfg, ("day",))),
+        "readings": kind(READING, READINGS, reading_day(), lambda rows: S.reading_stats_by_sensor(rows, cfg, ("day",))),
     }
 
 
