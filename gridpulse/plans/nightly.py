@@ -116,10 +116,12 @@ class NightlyReport:
 
         def merged(name: str) -> DataFrame:
             kind, parts = self.kinds[name], tables.get(name, {})
-            new = deliveries[name].select(*kind.record, F.array("source_file").alias("source_files"), kind.part.alias(PARTITION)).distinct()
+            new = deliveries[name].select(*kind.record, F.array("source_file").alias("source_files"), kind.part.alias(PARTITION))
             old = self.kept.read([parts[p] for p in touched[name] if p in parts], kind.schema).select("*", kind.part.alias(PARTITION))
             files = F.array_sort(F.array_distinct(F.flatten(F.collect_list("source_files"))))
-            return new.unionByName(old).groupBy(*kind.record, PARTITION).agg(files.alias("source_files"))
+            # Equal records meet in one range. Most are unique, so looking for repeats before would only fill memory.
+            ranges = new.unionByName(old).repartitionByRange(PARTITION, *kind.record[:2])
+            return ranges.groupBy(PARTITION, *kind.record).agg(files.alias("source_files"))
 
         brought = {name: {p: files | tables.get(name, {}).get(p, Part("")).files for p, files in own.items()} for name, own in touched.items() if own}
         return self._publish(tables, merged, brought)
@@ -139,14 +141,14 @@ class NightlyReport:
             names = sorted(gone & frozenset().union(*(part.files for part in parts)))
             files = F.array_except("source_files", F.array(*map(F.lit, names)))
             rows = self.kept.read(parts, kind.schema).select(*kind.record, files.alias("source_files"), kind.part.alias(PARTITION))
-            return rows.where(F.size("source_files") > 0)
+            return rows.where(F.size("source_files") > 0).hint("rebalance", PARTITION)
 
         return self._publish(tables, remaining, {name: own for name, own in left.items() if own})
 
     def _replace(self, tables: Tables, name: str, rows: DataFrame, files: dict[str, frozenset[str]]) -> None:
         """Put ``rows`` in place of the partitions named in ``files``, and renew their part of the summary."""
         kind, summary = self.kinds[name], f"{name}_summary"
-        written = {p: Part(path, files[p]) for p, path in self.kept.write(rows.hint("rebalance", PARTITION), name).items()}
+        written = {p: Part(path, files[p]) for p, path in self.kept.write(rows, name).items()}
         fresh = kind.summary(self.kept.read(written.values(), kind.schema).withColumn("day", kind.part))
         others = self.kept.read(tables.get(summary, {}).values(), kind.summary_schema).where(~F.col("day").isin(*files))
         folders = self.kept.write(fresh.unionByName(others).withColumn(PARTITION, F.lit("all")), summary)

@@ -132,3 +132,18 @@ def test_no_deliveries(spark, scratch):
     assert job.report().count() == 0
     assert job.merge(activity=t["activity"].limit(0), readings=t["readings"].limit(0)).count() == 0
     assert len(job.merge(activity=t["activity"]).collect()) == 6
+
+
+def test_a_merge_moves_its_records_once(spark, scratch, monkeypatch):
+    t = fixture_data.frames(spark)
+    job = nightly.NightlyReport(spark, f"{scratch}/kept", t["legend"], t["grid"])
+    plans, write = {}, KeptTables.write
+
+    def noted(self, df, table):
+        plans[table] = df._jdf.queryExecution().executedPlan().toString()
+        return write(self, df, table)
+
+    monkeypatch.setattr(KeptTables, "write", noted)
+    job.merge(activity=t["activity"], readings=t["readings"])
+    # Repeats are found where equal records meet, not in each task that reads a delivery.
+    assert plans["activity"].count("Exchange ") == plans["readings"].count("Exchange ") == 1
