@@ -1,18 +1,21 @@
 """The nightly production job: merge a night's deliveries and publish the report.
 
 Activity and readings are kept as tables that hold each distinct record once,
-with the names of all deliveries that carried it. A night's rows are merged
-into the partitions of the days they describe, late rows included. Summaries by
-day and cell, and by day and sensor, are kept beside them, and the report is
-made from these alone. Tables, summaries and report become visible
-together, by publishing one new version (see ``sources.kept``).
+with the names of all deliveries that carried it. A night's new records are
+added to the partitions of the days they describe, late rows included; what is
+kept already is not written again. A record that comes again leaves a row marked
+``repeated``, which only names its further deliveries. Totals by cell and by
+sensor are kept beside the tables, and the report is made from these alone.
+Tables, totals and report become visible together, by publishing one new version
+(see ``sources.kept``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +24,12 @@ from pyspark.sql import types as T
 
 from gridpulse.config import DEFAULT, JobConfig
 from gridpulse.functions import time as TM
+from gridpulse.functions import units as U
 from gridpulse.operators import grid as GR
 from gridpulse.operators import reports as R
 from gridpulse.operators import sensors as S
 from gridpulse.operators import zoning as Z
+from gridpulse.operators.spatial import CELL_GEOMETRY, reach_pairs
 from gridpulse.plans import common
 from gridpulse.plans.ingest import READING, RECORD, delivery_day, reading_day
 from gridpulse.plans.report import CELL_REPORT_SQL, widths_for
@@ -55,24 +60,26 @@ REPORTS = "report"
 
 
 class Kind(NamedTuple):
-    """A kept table: its record, the day that names a record's partition, and its summary per day."""
+    """A kept table: its record, the day that names a record's partition, and its totals, which can be merged."""
 
     record: list[str]
     schema: T.StructType
     part: Column
-    summary: Callable[[DataFrame], DataFrame]
-    summary_schema: T.StructType
+    totals: Callable[[DataFrame], DataFrame]
+    merged: Callable[[DataFrame], DataFrame]
+    totals_schema: T.StructType
 
 
 def _kinds(spark: SparkSession, cfg: JobConfig) -> dict[str, Kind]:
-    def kind(record: list[str], schema: T.StructType, day: Column, summary: Callable[[DataFrame], DataFrame]) -> Kind:
-        kept = T.StructType([*(schema[c] for c in record), T.StructField("source_files", T.ArrayType(T.StringType()))])
+    def kind(record: list[str], schema: T.StructType, day: Column, totals: Callable[[DataFrame], DataFrame], merged: Callable[[DataFrame], DataFrame]) -> Kind:
+        notes = [T.StructField("source_files", T.ArrayType(T.StringType())), T.StructField("repeated", T.BooleanType())]
+        kept = T.StructType([*(schema[c] for c in record), *notes])
         part = F.coalesce(day.cast("string"), F.lit(UNDATED))
-        return Kind(record, kept, part, summary, summary(spark.createDataFrame([], kept).withColumn("day", part)).schema)
+        return Kind(record, kept, part, totals, merged, merged(totals(spark.createDataFrame([], kept))).schema)
 
     return {
-        "activity": kind(RECORD, ACTIVITY, TM.utc_date(F.col("time_interval")), lambda rows: Z.cell_activity_parts(rows, ("day",), cfg)),
-        "readings": kind(READING, READINGS, reading_day(), lambda rows: S.reading_stats_by_sensor(rows, cfg, ("day",))),
+        "activity": kind(RECORD, ACTIVITY, TM.utc_date(F.col("time_interval")), lambda rows: Z.cell_activity_parts(rows, (), cfg), Z.merge_cell_parts),
+        "readings": kind(READING, READINGS, reading_day(), lambda rows: S.reading_stats_by_sensor(rows, cfg), S.merge_sensor_stats),
     }
 
 
@@ -95,36 +102,22 @@ class NightlyReport:
         self.kinds = _kinds(spark, cfg)
 
     @cached_property
-    def _cells(self) -> DataFrame:
-        folder = fresh_dir(self.spark, "nightly-cells")
-        GR.grid_cells(self.grid).write.parquet(folder)
+    def _reach(self) -> DataFrame:
+        """Every registry line with each cell that it reaches; the same for all nights of a run."""
+        cells = GR.with_center_and_scale(GR.grid_cells(self.grid), self.cfg).withColumnRenamed("cell_id", "square_id")
+        lines = S.usable_lines(self.legend, self.cfg).select("sensor_id", "sensor_lat", "sensor_long", "sensor_type", "uom")
+        lines = lines.withColumn("sensor_radius", U.sensor_radius(F.col("sensor_id"), self.cfg))
+        pairs = reach_pairs(cells.select("square_id", *CELL_GEOMETRY), lines, widths_for(self.grid, self.cfg))
+        folder = fresh_dir(self.spark, "nightly-reach")
+        pairs.select("square_id", *lines.columns).write.parquet(folder)
         return self.spark.read.parquet(folder)
 
-    @cached_property
-    def _widths(self):
-        return widths_for(self.grid, self.cfg)
-
     def merge(self, **deliveries: DataFrame) -> DataFrame:
         """Add deliveries (``activity``, ``readings`` or both) and publish; returns the new report."""
         tables = self.kept.newest()
-        # One row per delivery file and day that it describes.
-        days = [rows.select(F.lit(name).alias("name"), self.kinds[name].part.alias(PARTITION), "source_file").distinct() for name, rows in deliveries.items()]
-        touched: dict[str, dict[str, frozenset[str]]] = {name: {} for name in deliveries}
-        for row in reduce(DataFrame.unionByName, days).collect() if days else []:
-            own = touched[row.name]
-            own[row.part] = own.get(row.part, frozenset()) | {row.source_file}
-
-        def merged(name: str) -> DataFrame:
-            kind, parts = self.kinds[name], tables.get(name, {})
-            new = deliveries[name].select(*kind.record, F.array("source_file").alias("source_files"), kind.part.alias(PARTITION))
-            old = self.kept.read([parts[p] for p in touched[name] if p in parts], kind.schema).select("*", kind.part.alias(PARTITION))
-            files = F.array_sort(F.array_distinct(F.flatten(F.collect_list("source_files"))))
-            # Equal records meet in one range. Most are unique, so looking for repeats before would only fill memory.
-            ranges = new.unionByName(old).repartitionByRange(PARTITION, *kind.record[:2])
-            return ranges.groupBy(PARTITION, *kind.record).agg(files.alias("source_files"))
-
-        brought = {name: {p: files | tables.get(name, {}).get(p, Part("")).files for p, files in own.items()} for name, own in touched.items() if own}
-        return self._publish(tables, merged, brought)
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(lambda name: self._add(tables, name, deliveries[name]), deliveries))
+        return self._publish(tables)
 
     def withdraw(self, source_files: Iterable[str]) -> DataFrame:
         """Take deliveries back and publish; returns the new report.
@@ -134,38 +127,80 @@ class NightlyReport:
         """
         tables, gone = self.kept.newest(), frozenset(source_files)
         left = {name: {p: part.files - gone for p, part in tables.get(name, {}).items() if part.files & gone} for name in self.kinds}
-
-        def remaining(name: str) -> DataFrame:
-            kind, parts = self.kinds[name], [tables[name][p] for p in left[name]]
-            # Only names that occur in these partitions, however many are withdrawn.
-            names = sorted(gone & frozenset().union(*(part.files for part in parts)))
-            files = F.array_except("source_files", F.array(*map(F.lit, names)))
-            rows = self.kept.read(parts, kind.schema).select(*kind.record, files.alias("source_files"), kind.part.alias(PARTITION))
-            return rows.where(F.size("source_files") > 0).hint("rebalance", PARTITION)
-
-        return self._publish(tables, remaining, {name: own for name, own in left.items() if own})
-
-    def _replace(self, tables: Tables, name: str, rows: DataFrame, files: dict[str, frozenset[str]]) -> None:
-        """Put ``rows`` in place of the partitions named in ``files``, and renew their part of the summary."""
-        kind, summary = self.kinds[name], f"{name}_summary"
-        written = {p: Part(path, files[p]) for p, path in self.kept.write(rows, name).items()}
-        fresh = kind.summary(self.kept.read(written.values(), kind.schema).withColumn("day", kind.part))
-        others = self.kept.read(tables.get(summary, {}).values(), kind.summary_schema).where(~F.col("day").isin(*files))
-        folders = self.kept.write(fresh.unionByName(others).withColumn(PARTITION, F.lit("all")), summary)
-        tables[name] = {p: part for p, part in tables.get(name, {}).items() if p not in files} | written
-        tables[summary] = {p: Part(path) for p, path in folders.items()}
-
-    def _publish(self, tables: Tables, rows: Callable[[str], DataFrame], changed: dict[str, dict[str, frozenset[str]]]) -> DataFrame:
-        """Write the changed partitions, make the report and publish all of it."""
         with ThreadPoolExecutor() as pool:
-            list(pool.map(lambda name: self._replace(tables, name, rows(name), changed[name]), changed))
-        cells, sensors = (self.kept.read(tables.get(f"{name}_summary", {}).values(), kind.summary_schema).drop("day") for name, kind in self.kinds.items())
-        folder = fresh_dir(self.spark, "nightly-activity")
-        # Saved, as band statistics and labels both read it.
-        Z.merge_cell_activity(cells).write.parquet(folder)
-        zones, _ = Z.zones_and_stats(self.spark.read.parquet(folder))
-        lines = S.line_stats_from_sensor_stats(S.merge_sensor_stats(sensors), self.legend, self.cfg)
-        report = R.cell_report(GR.zones_with_geometry(zones, self._cells, self.cfg), lines, self._widths, self.cfg)
+            list(pool.map(lambda name: self._remove(tables, name, left[name], gone), [name for name, own in left.items() if own]))
+        return self._publish(tables)
+
+    def _records(self, name: str, parts: Collection[Part]) -> DataFrame:
+        """Each distinct record of some partitions once, with the names of all its deliveries."""
+        rows, record = self.kept.read(parts, self.kinds[name].schema), self.kinds[name].record
+        if not any(part.earlier for part in parts):
+            return rows.select(*record, "source_files")
+        return rows.groupBy(*record).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("source_files")))).alias("source_files"))
+
+    def _add(self, tables: Tables, name: str, rows: DataFrame) -> None:
+        """Add the records of deliveries that aren't kept yet, and their part of the totals."""
+        kind, old = self.kinds[name], tables.get(name, {})
+        files: dict[str, frozenset[str]] = {}
+        for row in rows.select(kind.part.alias(PARTITION), "source_file").distinct().collect():
+            files[row.part] = files.get(row.part, frozenset()) | {row.source_file}
+        # Equal records meet in one range. Most are unique, so looking for repeats before would only fill memory.
+        ranges = rows.select(*kind.record, "source_file", kind.part.alias(PARTITION)).repartitionByRange(PARTITION, *kind.record[:2])
+        names = frozenset().union(*files.values())
+        if len(names) == 1:
+            # The usual night: nothing has to be gathered for each record.
+            distinct = ranges.drop("source_file").distinct().withColumn("source_files", F.array(*map(F.lit, names)))
+        else:
+            distinct = ranges.groupBy(PARTITION, *kind.record).agg(F.array_sort(F.array_distinct(F.collect_list("source_file"))).alias("source_files"))
+        new = self.kept.write(distinct.withColumn("repeated", F.lit(False)), name)
+        known = sorted(new.keys() & old.keys())
+        if known:
+            arrived = self.kept.read([Part(new.pop(p)) for p in known], kind.schema)
+            new |= self.kept.write(self._unknown(kind, arrived, self.kept.read([old[p] for p in known], kind.schema)), name)
+        if new:
+            added = {p: Part(path, files[p]) for p, path in new.items()}
+            self._total(tables, name, added.values(), tables.get(f"{name}_totals", {}).values())
+            for p in added.keys() & old.keys():
+                added[p] = Part(new[p], files[p] | old[p].files, (*old[p].earlier, old[p].path))
+            tables[name] = old | added
+
+    def _unknown(self, kind: Kind, arrived: DataFrame, kept: DataFrame) -> DataFrame:
+        """What ``arrived`` adds to the kept rows of its days: new records, and further deliveries of ``repeated`` ones.
+
+        Mostly a few late rows arrive for days that are complete, so the kept
+        rows are only looked through, neither moved nor written again.
+        """
+        same = reduce(and_, (kept[c].eqNullSafe(arrived[c]) for c in kind.record))
+        met = kept.join(arrived, same, "left_semi").withColumn("repeated", F.lit(True))
+        before, now = (F.flatten(F.collect_list(F.when(F.col("repeated") == known, F.col("source_files")))) for known in (True, False))
+        records = arrived.unionByName(met).groupBy(*kind.record).agg(F.array_except(now, before).alias("source_files"), F.bool_or("repeated").alias("repeated"))
+        return records.where(F.size("source_files") > 0).withColumn(PARTITION, kind.part)
+
+    def _remove(self, tables: Tables, name: str, left: dict[str, frozenset[str]], gone: frozenset[str]) -> None:
+        """Write the partitions named in ``left`` anew without the deliveries in ``gone``, and renew the totals."""
+        kind, parts = self.kinds[name], [tables[name][p] for p in left]
+        # Only names that occur in these partitions, however many are withdrawn.
+        names = sorted(gone & frozenset().union(*(part.files for part in parts)))
+        files = F.array_except("source_files", F.array(*map(F.lit, names)))
+        rows = self._records(name, parts).select(*kind.record, files.alias("source_files"), F.lit(False).alias("repeated"), kind.part.alias(PARTITION))
+        written = self.kept.write(rows.where(F.size("source_files") > 0).hint("rebalance", PARTITION), name)
+        tables[name] = {p: part for p, part in tables[name].items() if p not in left} | {p: Part(path, left[p]) for p, path in written.items()}
+        self._total(tables, name, tables[name].values())
+
+    def _total(self, tables: Tables, name: str, parts: Iterable[Part], before: Iterable[Part] = ()) -> None:
+        """Save the totals of the records in ``parts``, added to those ``before``."""
+        kind = self.kinds[name]
+        totals = kind.totals(self.kept.read(parts, kind.schema).where("NOT repeated"))
+        totals = kind.merged(totals.unionByName(self.kept.read(before, kind.totals_schema)))
+        folders = self.kept.write(totals.withColumn(PARTITION, F.lit("all")), f"{name}_totals")
+        tables[f"{name}_totals"] = {p: Part(path) for p, path in folders.items()}
+
+    def _publish(self, tables: Tables) -> DataFrame:
+        """Make the report from the totals, and publish it with all tables."""
+        cells, sensors = (self.kept.read(tables.get(f"{name}_totals", {}).values(), kind.totals_schema) for name, kind in self.kinds.items())
+        zones, _ = Z.zones_and_stats(Z.with_mean_activity(cells))
+        in_reach = S.line_stats_from_sensor_stats(sensors, self._reach, self.cfg, ("square_id",))
+        report = R.with_pollution(zones, R.pollution_in_reach(in_reach))
         tables[REPORTS] = {p: Part(path) for p, path in self.kept.write(report.withColumn(PARTITION, F.lit("all")), REPORTS).items()}
         self.kept.publish(tables)
         return self.kept.read(tables[REPORTS].values(), REPORT)
@@ -176,9 +211,8 @@ class NightlyReport:
 
     def table(self, name: str) -> DataFrame:
         """A kept table: each distinct record once, with the first of its deliveries by name."""
-        kind = self.kinds[name]
-        rows = self.kept.read(self.kept.newest().get(name, {}).values(), kind.schema)
-        return rows.select(*kind.record, F.get("source_files", 0).alias("source_file"))
+        rows = self._records(name, self.kept.newest().get(name, {}).values())
+        return rows.select(*self.kinds[name].record, F.get("source_files", 0).alias("source_file"))
 
 
 def nightly_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Tables kept from run to run, in versions that are published by one write.
 
 A kept table is split into partitions. Each lies in a folder of the run that
-last changed it, and no run ever writes into an older folder. A version lists
-the folder of every partition of every table, and counts only once its own
+last replaced it, and in those of later runs that added rows to it. No run ever
+writes into an older folder. A version lists
+the folders of every partition of every table, and counts only once its own
 small table is complete. So readers see all changes of a run or none of them,
 a stopped run leaves the last version as it was, and a run costs as much as the
 partitions that it touches.
@@ -31,15 +32,17 @@ VERSION = T.StructType(
         T.StructField("part", T.StringType()),
         T.StructField("path", T.StringType()),
         T.StructField("files", T.ArrayType(T.StringType())),
+        T.StructField("earlier", T.ArrayType(T.StringType())),
     ]
 )
 
 
 class Part(NamedTuple):
-    """Folder of a partition, and the deliveries that brought its rows."""
+    """Newest folder of a partition, the deliveries that brought its rows, and its earlier folders."""
 
     path: str
     files: frozenset[str] = frozenset()
+    earlier: tuple[str, ...] = ()
 
 
 # Partitions by name, for each table.
@@ -60,7 +63,7 @@ class KeptTables:
             path = f"{self.root}/versions/{number}"
             if is_complete(self.spark, path):
                 for row in self.spark.read.schema(VERSION).parquet(path).collect():
-                    tables.setdefault(row.table, {})[row.part] = Part(row.path, frozenset(row.files))
+                    tables.setdefault(row.table, {})[row.part] = Part(row.path, frozenset(row.files), tuple(row.earlier or ()))
                 break
         return tables
 
@@ -72,7 +75,9 @@ class KeptTables:
         """
         taken = [int(n) for n in child_names(self.spark, f"{self.root}/versions") if n.isdigit()]
         rows = [
-            {"table": table, "part": part, "path": path, "files": sorted(files)} for table, parts in tables.items() for part, (path, files) in parts.items()
+            {"table": table, "part": name, "path": part.path, "files": sorted(part.files), "earlier": list(part.earlier)}
+            for table, parts in tables.items()
+            for name, part in parts.items()
         ]
         version = self.spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(VERSION))).coalesce(1)
         version.write.mode("error").parquet(f"{self.root}/versions/{max(taken, default=0) + 1}")
@@ -86,5 +91,5 @@ class KeptTables:
 
     def read(self, parts: Iterable[Part], schema: T.StructType) -> DataFrame:
         """Rows of partitions, without their column ``part``."""
-        paths = [part.path for part in parts]
+        paths = [path for part in parts for path in (*part.earlier, part.path)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)

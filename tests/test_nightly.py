@@ -100,10 +100,30 @@ def test_only_touched_partitions_are_written(spark, city, scratch):
     before = job.kept.newest()
     job.merge(activity=t["activity"].where("source_file = 'again-2013-11-03.txt'"))
     after = job.kept.newest()
-    assert {p for p in before["activity"] if before["activity"][p].path != after["activity"][p].path} == {"2013-11-03"}
+    # All of its records were kept already.
+    assert {p for p in before["activity"] if before["activity"][p].path != after["activity"][p].path} == set()
     assert before["readings"] == after["readings"]
 
 
+def test_late_records_are_added_without_writing_their_day_again(spark, scratch):
+    t = fixture_data.frames(spark)
+    day = t["activity"].withColumn("source_file", F.lit("a-2013-11-01.txt"))
+    late = day.limit(2).withColumn("source_file", F.lit("late-2013-11-02.txt"))
+    late = late.unionByName(late.withColumn("square_id", F.lit(70).cast("long")))
+    job = nightly.NightlyReport(spark, f"{scratch}/kept", t["legend"], t["grid"])
+    job.merge(activity=day)
+    before, records = job.kept.newest()["activity"], job.table("activity").count()
+    job.merge(activity=late)
+    after = job.kept.newest()["activity"]
+    touched = [p for p in after if after[p] != before.get(p)]
+    assert touched and all(after[p].earlier == (before[p].path,) for p in touched)
+    # Only what arrived is in the new folders, and a record that came again still counts once.
+    assert sum(spark.read.parquet(after[p].path).count() for p in touched) == late.distinct().count()
+    assert job.table("activity").count() == records + late.where("square_id = 70").distinct().count()
+    report = {r.square_id: r.square_activity for r in job.report().collect()}
+    assert report == {r.square_id: r.square_activity for r in job.merge(activity=late).collect()}
+
+
 def test_a_stop_leaves_the_last_version(spark, city, scratch, monkeypatch):
     t = {name: spark.read.parquet(f"{city}/{name}.parquet") for name in ("activity", "readings", "legend", "grid")}
     job = nightly.NightlyReport(spark, f"{scratch}/kept", t["legend"], t["grid"])
