@@ -229,7 +229,8 @@ def identify(text: Column, langs: list[str], p: np.ndarray, vocabulary: str) ->
             names = pa.array(langs, pa.string()).take(pa.array(best))
             yield pa.StructArray.from_arrays([names, pa.array(sure)], names=["lang", "score"])
 
-    scored = F.arrow_udf(score, "lang string, score double")(text)
+    # So marked, a text is scored once, also if a filter and a column both use the result.
+    scored = F.arrow_udf(score, "lang string, score double").asNondeterministic()(text)
     return F.when(text.rlike(r"\p{L}"), scored).otherwise(unknown)
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from gridpulse.llm import language, mixing, packing, toxicity, words
 from gridpulse.llm.tokens import WordTokenizer, vocabulary_path
 
@@ -136,6 +137,14 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r.f.lang for r in docs.select(language.identify(F.col("text"), *nothing, vocabulary).alias("f")).collect()} == {"und"}
 
 
+def test_texts_are_scored_once_for_filter_and_column(spark, capsys):
+    docs = frame(spark, ["the cat", "12 34 !", "le chat", "a cat"], lang=["en", "en", "fr", None])
+    found = corpus_pipeline.identify_languages(spark, docs, "")
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert {r.text: r.lang for r in found.collect()} == {"the cat": "en", "le chat": "fr", "a cat": "en"}
+
+
 def test_toxicity_is_learned(spark):
     # Made-up texts: a pair of words is toxic only when they stand together.
     calm = ["good day to you friend number %d" % i for i in range(60)] + ["bad day", "you fool of a friend", None, ""] * 5
